@@ -10,8 +10,9 @@ interview into one task; a single long interview can hold a large share of a
 log. Instead events are windowed per (interview, order block): a block holds
 at most ``2**block_bits`` consecutive order numbers, so no window partition
 grows with the log. The last event of each block is carried into the next
-block by a second window over one row per block. Both windows and the join
-reuse one hash partitioning of the events, so the log is shuffled once.
+block by a second window over one row per block (a partial aggregate, so
+its shuffle is tiny). The join reuses the hash partitioning and sort order of
+the first window, so the log itself is shuffled once.
 """
 
 from __future__ import annotations
@@ -41,30 +42,28 @@ def with_gaps(events: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFr
     timed = timed.withColumn("_block", F.shiftright(F.col("order"), block_bits))
 
     in_block = Window.partitionBy("interview__id", "_block").orderBy(*_ORDER_KEYS)
-    timed = timed.withColumns(
+    windowed = timed.withColumns(
         {
             "_prev_ts": F.lag("timestamp_utc").over(in_block),
             "_prev_cls": F.lag("_cls").over(in_block),
-            "_is_last": F.lead("_cls").over(in_block).isNull(),
         }
     )
 
-    # Last event of every block, and from it the last event before each block.
-    block_last = timed.where("_is_last").select(
-        "interview__id",
-        "_block",
-        F.col("timestamp_utc").alias("_last_ts"),
-        F.col("_cls").alias("_last_cls"),
-    )
+    # Last event of every block (a partial aggregate: one small row per block
+    # leaves each map task), then the last event before each block.
+    last = F.max(F.struct("order", "timestamp_utc", "event", "_cls"))
+    block_last = timed.groupBy("interview__id", "_block").agg(last.alias("_last"))
     by_block = Window.partitionBy("interview__id").orderBy("_block")
     carry = block_last.select(
         "interview__id",
         "_block",
-        F.lag("_last_ts").over(by_block).alias("_carry_ts"),
-        F.lag("_last_cls").over(by_block).alias("_carry_cls"),
+        F.lag("_last.timestamp_utc").over(by_block).alias("_carry_ts"),
+        F.lag("_last._cls").over(by_block).alias("_carry_cls"),
     )
 
-    joined = timed.join(carry, ["interview__id", "_block"], "left")
+    # One row per block on the right; a merge join keeps the events in the
+    # partitioning and order the first window already gave them.
+    joined = windowed.join(carry.hint("merge"), ["interview__id", "_block"], "left")
     first_in_block = F.col("_prev_cls").isNull()
     prev_ts = F.when(first_in_block, F.col("_carry_ts")).otherwise(F.col("_prev_ts"))
     prev_cls = F.when(first_in_block, F.col("_carry_cls")).otherwise(F.col("_prev_cls"))
@@ -77,4 +76,4 @@ def with_gaps(events: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFr
         .withColumn("elapsed_us", elapsed_us.cast("bigint"))
         .withColumn("elapsed_min", F.col("elapsed_us") / F.lit(float(MICROS_PER_MINUTE)))
     )
-    return out.drop("_cls", "_block", "_prev_ts", "_prev_cls", "_is_last", "_carry_ts", "_carry_cls")
+    return out.drop("_cls", "_block", "_prev_ts", "_prev_cls", "_carry_ts", "_carry_cls")

@@ -2,13 +2,15 @@
 
 A document is a JSON tree: every object may hold a ``Children`` array, and
 nodes carry ``$type``, ``Title`` and ``VariableName``. Top-level groups are the
-sections. The tree is parsed once into Spark's VARIANT type and flattened one
-level at a time with ``posexplode``, so any number of documents of any depth
-is handled by ordinary distributed jobs.
+sections. Documents are rows, so flattening is a ``mapInPandas`` over them:
+each task walks the trees of its own documents (a questionnaire is bounded
+in size; the number of documents may grow freely).
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,77 +19,71 @@ from paratime.operators.joins import broadcast_if_small
 
 DOC_KEYS = ["questionnaire_id", "questionnaire_version"]
 NODE_COLUMNS = DOC_KEYS + ["path", "depth", "type", "title", "variable", "section"]
-
-# Safety stop for malformed input; real questionnaires nest a handful of levels.
-MAX_DEPTH = 64
-
-
-def _node_fields(node):
-    return {
-        "type": F.try_variant_get(node, "$['$type']", "string"),
-        "title": F.try_variant_get(node, "$.Title", "string"),
-        "variable": F.try_variant_get(node, "$.VariableName", "string"),
-    }
-
-
-def questionnaire_nodes(questionnaires: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+NODE_SCHEMA = (
+    "questionnaire_id string, questionnaire_version int, path array<int>, depth int, "
+    "type string, title string, variable string, section string"
+)
+
+
+def _text(value):
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, ensure_ascii=False)
+
+
+def document_nodes(document: str):
+    """Yield ``(path, depth, type, title, variable, section)`` for one document."""
+    root = json.loads(document)
+    stack = [(root, [], None)]
+    while stack:
+        node, path, section = stack.pop()
+        if not isinstance(node, dict):
+            continue
+        yield (
+            path,
+            len(path),
+            _text(node.get("$type")),
+            _text(node.get("Title")),
+            _text(node.get("VariableName")),
+            section,
+        )
+        children = node.get("Children")
+        if isinstance(children, list):
+            for pos in range(len(children) - 1, -1, -1):
+                child = children[pos]
+                if not path:
+                    child_section = _text(child.get("Title")) if isinstance(child, dict) else None
+                else:
+                    child_section = section
+                stack.append((child, path + [pos], child_section))
+
+
+def _flatten_batches(batches):
+    import pandas as pd
+
+    cols = NODE_COLUMNS
+    for pdf in batches:
+        rows = []
+        for qid, version, doc in zip(
+            pdf["questionnaire_id"], pdf["questionnaire_version"], pdf["document"]
+        ):
+            if doc is None:
+                continue
+            version = None if pd.isna(version) else int(version)
+            for node in document_nodes(doc):
+                rows.append((qid, version, *node))
+        yield pd.DataFrame(rows, columns=cols)
+
+
+def questionnaire_nodes(questionnaires: DataFrame) -> DataFrame:
     """One row per node of every document: root plus everything under ``Children``.
 
     ``path`` lists zero-based child positions from the root, ``depth`` is its
     length and ``section`` is the title of the depth-1 ancestor (null at the root).
+    Copies of a (questionnaire_id, version) document are read once.
     """
-    docs = questionnaires.dropDuplicates(DOC_KEYS).select(
-        *DOC_KEYS, F.parse_json("document").alias("node")
-    )
-    level = docs.select(
-        *DOC_KEYS,
-        "node",
-        F.array().cast("array<int>").alias("path"),
-        F.lit(0).alias("depth"),
-        F.lit(None).cast("string").alias("section"),
-    )
-    levels = []
-    persisted = []
-    for depth in range(max_depth + 1):
-        level = level.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(level)
-        levels.append(level)
-        children = level.select(
-            *DOC_KEYS,
-            "path",
-            "section",
-            F.posexplode(F.try_variant_get("node", "$.Children", "array<variant>")).alias(
-                "pos", "child"
-            ),
-        )
-        nxt = children.select(
-            *DOC_KEYS,
-            F.col("child").alias("node"),
-            F.concat("path", F.array(F.col("pos").cast("int"))).alias("path"),
-            F.lit(depth + 1).alias("depth"),
-            (
-                F.try_variant_get("child", "$.Title", "string")
-                if depth == 0
-                else F.col("section")
-            ).alias("section"),
-        )
-        if nxt.isEmpty():
-            break
-        level = nxt
-    else:
-        raise ValueError(f"questionnaire deeper than {max_depth} levels")
-
-    out = None
-    for lv in levels:
-        flat = lv.select(
-            *DOC_KEYS,
-            "path",
-            F.col("depth").cast("int").alias("depth"),
-            *[c.alias(name) for name, c in _node_fields(F.col("node")).items()],
-            "section",
-        )
-        out = flat if out is None else out.unionByName(flat)
-    return out.select(*NODE_COLUMNS)
+    docs = questionnaires.dropDuplicates(DOC_KEYS).select(*DOC_KEYS, "document")
+    return docs.mapInPandas(_flatten_batches, NODE_SCHEMA)
 
 
 def section_map_from_nodes(nodes: DataFrame) -> DataFrame:
@@ -128,4 +124,6 @@ def lookup_map(section_map_df: DataFrame, max_broadcast_rows: int = 2_000_000) -
     one = section_map_df.groupBy("questionnaire_version", "variable").agg(
         F.min("section").alias("section")
     )
+    # Materialise once: the size check and the join then read the same rows.
+    one = one.persist(StorageLevel.MEMORY_AND_DISK)
     return broadcast_if_small(one, max_broadcast_rows)
