@@ -36,11 +36,21 @@ def group_stats(
     keys: list[str],
     value: str = "minutes",
     stats: tuple[str, ...] = ("med", "sd", "min", "max", "n_obs"),
+    approx_median_accuracy: int | None = None,
 ) -> DataFrame:
-    """Exact median, sample deviation, min, max and unit count per group."""
+    """Exact median, sample deviation, min, max and unit count per group.
+
+    With ``approx_median_accuracy`` the median comes from a bounded sketch
+    (``percentile_approx``; rank error at most n / accuracy) instead.
+    """
     x = F.col(value)
+    median = (
+        F.median(x)
+        if approx_median_accuracy is None
+        else F.percentile_approx(x, 0.5, approx_median_accuracy).cast("double")
+    )
     exprs = {
-        "med": F.median(x),
+        "med": median,
         "sd": F.stddev_samp(x),
         "min": F.min(x),
         "max": F.max(x),
