@@ -60,19 +60,16 @@ def event_class(
 def dedup_events(paradata: DataFrame) -> DataFrame:
     """One row per (interview__id, order) over all files, backups included.
 
-    Copies agree on every column but ``export_file``; the kept name is the
-    smallest one not ending '.bak', else the smallest. Grouping is on the
-    event key, so each group is tiny and partial aggregation removes most
-    copies before the shuffle.
+    The kept copy is the one from the smallest file name not ending '.bak',
+    else from the smallest name; all its columns come from that same copy.
+    Grouping is on the event key, so groups are tiny and partial aggregation
+    removes most copies before the shuffle.
     """
-    payload_cols = [c for c in RAW_COLUMNS if c not in ("interview__id", "order", "export_file")]
+    payload_cols = [c for c in RAW_COLUMNS if c not in ("interview__id", "order")]
+    preference = F.struct(is_backup(F.col("export_file")), F.col("export_file"))
     grouped = paradata.groupBy("interview__id", "order").agg(
-        F.min(F.struct(*payload_cols)).alias("_copy"),
-        F.coalesce(
-            F.min(F.when(~is_backup(F.col("export_file")), F.col("export_file"))),
-            F.min("export_file"),
-        ).alias("export_file"),
+        F.min_by(F.struct(*payload_cols), preference).alias("_copy")
     )
     return grouped.select(
-        "interview__id", "order", *[F.col(f"_copy.{c}").alias(c) for c in payload_cols], "export_file"
-    )
+        "interview__id", "order", *[F.col(f"_copy.{c}").alias(c) for c in payload_cols]
+    ).select(*RAW_COLUMNS)
