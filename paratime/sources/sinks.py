@@ -14,7 +14,6 @@ TSV_OPTIONS = {
     "sep": "\t",
     "header": "true",
     "nullValue": "NA",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -26,7 +25,8 @@ TSV_OPTIONS = {
 
 def write_tsv(df: DataFrame, path: str) -> None:
     """Tab-separated text with a header, nulls as ``NA``; fields holding tabs,
-    newlines or quotes are quoted with inner quotes doubled. Each task writes
+    newlines or quotes are quoted with inner quotes doubled, and empty strings
+    are written as ``""`` so they stay apart from nulls. Each task writes
     its own part file (with its own header line) into the folder."""
     df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
 
