@@ -5,8 +5,9 @@ zero-based position ``(n - 1) * p``: ``(1 - h) * x[k] + h * x[k + 1]`` with
 ``k = floor(pos)`` and ``h = pos - k``. Computing it needs two exact order
 statistics.
 
-When the value count is at most ``exact_limit``, Spark's exact
-``percentile`` runs directly; its buffer is bounded by that checked count.
+When the value count is at most ``exact_limit``, the values are sorted in
+one task (``sort_array(collect_list(x))``); that buffer is bounded by the
+checked count.
 Above it, the target ranks are narrowed: ``percentile_approx`` (a bounded
 sketch, merged map-side) proposes pivots close to the ranks, one counting
 pass places each rank relative to the pivots, and the search continues inside
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,21 +121,20 @@ def exact_quantile(
     accuracy: int = DEFAULT_ACCURACY,
 ) -> tuple[int, float | None]:
     """``(n, quantile)`` of a column; nulls and NaN are skipped, None when n is 0."""
-    values = usable_values(df, col)
-    n = values.count()
-    if n == 0:
-        return 0, None
-    pos = (n - 1) * p
-    k = math.floor(pos)
-    h = pos - k
-    k2 = min(k + 1, n - 1)
-    if n <= exact_limit:
-        got = values.agg(
-            F.percentile("x", F.lit(p)).alias("q"),
-        ).first()["q"]
-        return n, float(got)
-    stats = order_statistics(values, n, [k, k2], exact_limit, accuracy)
-    return n, interpolate(stats[k], stats[k2], h)
+    # Only the value column is cached: the passes below read it, not the source.
+    values = usable_values(df, col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = values.count()
+        if n == 0:
+            return 0, None
+        pos = (n - 1) * p
+        k = math.floor(pos)
+        h = pos - k
+        k2 = min(k + 1, n - 1)
+        stats = order_statistics(values, n, [k, k2], exact_limit, accuracy)
+        return n, interpolate(stats[k], stats[k2], h)
+    finally:
+        values.unpersist()
 
 
 def approx_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_ACCURACY):

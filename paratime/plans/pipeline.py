@@ -4,15 +4,15 @@ Steps: take rows of the event files the default scan reads, drop passive
 events and time the rest, take the exact 0.99 quantile of all gaps as the
 outlier cutoff, keep gaps strictly between 0 and the cutoff, parse payloads,
 and attach each event's section from the questionnaire version named in its
-export path. The gap table is persisted because the cutoff and the filter
-both read it.
+export path. The cutoff reads only the gap column (Catalyst prunes payload
+parsing from that pass); the fact table itself stays a lazy plan, so each
+consumer computes just the columns it reads.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paratime.operators.events import taken_events, with_payload
@@ -79,7 +79,7 @@ class Enriched:
 def build_enriched(
     paradata: DataFrame, questionnaires: DataFrame, exact_limit: int = DEFAULT_EXACT_LIMIT
 ) -> Enriched:
-    gaps = with_version(timed_events(paradata)).persist(StorageLevel.MEMORY_AND_DISK)
+    gaps = with_version(timed_events(paradata))
     n, cutoff = trim_cutoff(gaps, exact_limit=exact_limit)
     kept = keep_usable(gaps, cutoff)
     events = attach_sections(kept, lookup_map(section_map(questionnaires)))

@@ -9,8 +9,6 @@ in size; the number of documents may grow freely).
 
 from __future__ import annotations
 
-import json
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,54 +23,69 @@ NODE_SCHEMA = (
 )
 
 
-def _text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False)
-
-
-def document_nodes(document: str):
-    """Yield ``(path, depth, type, title, variable, section)`` for one document."""
-    root = json.loads(document)
-    stack = [(root, [], None)]
-    while stack:
-        node, path, section = stack.pop()
-        if not isinstance(node, dict):
-            continue
-        yield (
-            path,
-            len(path),
-            _text(node.get("$type")),
-            _text(node.get("Title")),
-            _text(node.get("VariableName")),
-            section,
-        )
-        children = node.get("Children")
-        if isinstance(children, list):
-            for pos in range(len(children) - 1, -1, -1):
-                child = children[pos]
-                if not path:
-                    child_section = _text(child.get("Title")) if isinstance(child, dict) else None
-                else:
-                    child_section = section
-                stack.append((child, path + [pos], child_section))
-
-
-def _flatten_batches(batches):
-    import pandas as pd
-
-    cols = NODE_COLUMNS
-    for pdf in batches:
-        rows = []
-        for qid, version, doc in zip(
-            pdf["questionnaire_id"], pdf["questionnaire_version"], pdf["document"]
-        ):
-            if doc is None:
+def node_flattener():
+    """The per-task tree walk, built as a closure.
+
+    Everything it uses is defined inside, so Spark ships it to Python
+    workers by value: workers need only ``json`` and ``pandas``.
+    """
+
+    def text(value):
+        if value is None or isinstance(value, str):
+            return value
+        import json
+
+        return json.dumps(value, ensure_ascii=False)
+
+    def document_nodes(document):
+        """Yield ``(path, depth, type, title, variable, section)`` for one document."""
+        import json
+
+        stack = [(json.loads(document), [], None)]
+        while stack:
+            node, path, section = stack.pop()
+            if not isinstance(node, dict):
                 continue
-            version = None if pd.isna(version) else int(version)
-            for node in document_nodes(doc):
-                rows.append((qid, version, *node))
-        yield pd.DataFrame(rows, columns=cols)
+            yield (
+                path,
+                len(path),
+                text(node.get("$type")),
+                text(node.get("Title")),
+                text(node.get("VariableName")),
+                section,
+            )
+            children = node.get("Children")
+            if isinstance(children, list):
+                for pos in range(len(children) - 1, -1, -1):
+                    child = children[pos]
+                    if not path:
+                        child_section = text(child.get("Title")) if isinstance(child, dict) else None
+                    else:
+                        child_section = section
+                    stack.append((child, path + [pos], child_section))
+
+    def flatten(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = []
+            for qid, version, doc in zip(
+                pdf["questionnaire_id"], pdf["questionnaire_version"], pdf["document"]
+            ):
+                if doc is None:
+                    continue
+                version = None if pd.isna(version) else int(version)
+                for node in document_nodes(doc):
+                    rows.append((qid, version, *node))
+            yield pd.DataFrame(
+                rows,
+                columns=[
+                    "questionnaire_id", "questionnaire_version", "path", "depth",
+                    "type", "title", "variable", "section",
+                ],
+            )
+
+    return flatten
 
 
 def questionnaire_nodes(questionnaires: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def questionnaire_nodes(questionnaires: DataFrame) -> DataFrame:
     Copies of a (questionnaire_id, version) document are read once.
     """
     docs = questionnaires.dropDuplicates(DOC_KEYS).select(*DOC_KEYS, "document")
-    return docs.mapInPandas(_flatten_batches, NODE_SCHEMA)
+    return docs.mapInPandas(node_flattener(), NODE_SCHEMA)
 
 
 def section_map_from_nodes(nodes: DataFrame) -> DataFrame:
