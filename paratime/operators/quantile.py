@@ -144,3 +144,147 @@ def approx_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_A
         F.count("x").alias("n"), F.percentile_approx("x", F.lit(p), accuracy).alias("q")
     ).first()
     return int(row["n"]), (None if row["q"] is None else float(row["q"]))
+
+
+# Pivots proposed per group and round by the grouped search; each round
+# shrinks a group's candidate set by about GRID / 4.
+GRID = 200
+
+
+def _in_interval() -> Column:
+    """Value strictly inside the row's open interval (null ends are unbounded)."""
+    return (F.col("lo").isNull() | (F.col("x") > F.col("lo"))) & (
+        F.col("hi").isNull() | (F.col("x") < F.col("hi"))
+    )
+
+
+def grouped_quantile(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    p: float,
+    exact_limit: int = DEFAULT_EXACT_LIMIT,
+    accuracy: int = DEFAULT_ACCURACY,
+    max_rounds: int = MAX_ROUNDS,
+) -> DataFrame:
+    """Exact type-7 quantile of ``value`` per group, with bounded task memory.
+
+    Groups with at most ``exact_limit`` values use Spark's exact
+    ``percentile``. At most ``N / exact_limit`` groups can be larger, so their
+    search state is small enough to broadcast: each of their two target ranks
+    is narrowed on its own, using a grid of sketch pivots and four counts per
+    round (a rank is resolved when it falls on a pivot value, ties included),
+    until its open interval holds at most ``exact_limit`` values, which are
+    then sorted. Returns ``keys`` plus ``q``; groups without usable values are
+    absent. Null keys form their own groups. Cache ``df`` first: each round
+    reads it. The search state is checkpointed to the session's checkpoint
+    folder each round.
+    """
+    x = F.col(value).cast("double")
+    vals = df.select(F.struct(*keys).alias("_g"), x.alias("x")).where(
+        F.col("x").isNotNull() & ~F.isnan("x")
+    )
+    sizes = vals.groupBy("_g").agg(F.count("x").alias("n"))
+    big = sizes.where(F.col("n") > F.lit(exact_limit)).persist(StorageLevel.MEMORY_AND_DISK)
+    small = (
+        vals.join(F.broadcast(big.select("_g")), "_g", "left_anti")
+        .groupBy("_g")
+        .agg(F.percentile("x", F.lit(p)).alias("q"))
+    )
+    if big.isEmpty():
+        return small.select("_g.*", "q")
+
+    pos = (F.col("n") - 1) * F.lit(p)
+    targets = big.select(
+        "_g", F.floor(pos).alias("k_lo"), F.ceil(pos).alias("k_hi"), (pos - F.floor(pos)).alias("h"), "n"
+    )
+    start = [
+        F.lit(None).cast("double").alias("lo"),
+        F.lit(None).cast("double").alias("hi"),
+        F.lit(0).cast("bigint").alias("offset"),
+        F.col("n").cast("bigint").alias("m"),
+        F.lit(None).cast("double").alias("v"),
+    ]
+    state = targets.select("_g", F.lit("lo").alias("which"), F.col("k_lo").alias("rank"), *start).unionByName(
+        targets.select("_g", F.lit("hi").alias("which"), F.col("k_hi").alias("rank"), *start)
+    )
+    state_cols = ["_g", "which", "rank", "lo", "hi", "offset", "m"]
+    resolved = []
+    for _ in range(max_rounds):
+        # The state is small (two rows per large group); checkpointing it
+        # keeps each round's plan short instead of nesting every earlier round.
+        state = state.checkpoint()
+        resolved.append(state.where(F.col("v").isNotNull()))
+        open_ = state.where(F.col("v").isNull()).drop("v")
+        widest = open_.agg(F.max("m")).first()[0]
+        if widest is None:
+            break
+        inside = vals.join(F.broadcast(open_), "_g").where(_in_interval())
+        if widest <= exact_limit:
+            gathered = inside.groupBy("_g", "which").agg(F.sort_array(F.collect_list("x")).alias("xs"))
+            final = open_.join(gathered, ["_g", "which"], "left").select(
+                *state_cols,
+                F.element_at("xs", (F.col("rank") - F.col("offset") + 1).cast("int")).alias("v"),
+            )
+            resolved.append(final)
+            break
+        grid = [i / GRID for i in range(GRID + 1)]
+        pivots = inside.groupBy("_g", "which").agg(
+            F.percentile_approx("x", grid, accuracy).alias("piv")
+        )
+        frac = (F.col("rank") - F.col("offset")) / F.greatest(F.col("m") - 1, F.lit(1))
+        i_lo = F.greatest(F.floor(frac * GRID) - 2, F.lit(0)).cast("int")
+        i_hi = F.least(F.ceil(frac * GRID) + 2, F.lit(GRID)).cast("int")
+        bracket = open_.join(pivots, ["_g", "which"]).select(
+            *state_cols, F.get("piv", i_lo).alias("plo"), F.get("piv", i_hi).alias("phi")
+        ).checkpoint()
+        counted = (
+            vals.join(F.broadcast(bracket), "_g")
+            .where(_in_interval())
+            .groupBy("_g", "which")
+            .agg(
+                F.count_if(F.col("x") < F.col("plo")).alias("lt_lo"),
+                F.count_if(F.col("x") <= F.col("plo")).alias("le_lo"),
+                F.count_if(F.col("x") < F.col("phi")).alias("lt_hi"),
+                F.count_if(F.col("x") <= F.col("phi")).alias("le_hi"),
+            )
+        )
+        b = bracket.join(counted, ["_g", "which"], "left").na.fill(0, ["lt_lo", "le_lo", "lt_hi", "le_hi"])
+        r = F.col("rank") - F.col("offset")
+        on_lo = (F.col("lt_lo") <= r) & (r < F.col("le_lo"))
+        on_hi = (F.col("lt_hi") <= r) & (r < F.col("le_hi"))
+        between = (F.col("le_lo") <= r) & (r < F.col("lt_hi"))
+        below = r < F.col("lt_lo")
+        state = b.select(
+            "_g",
+            "which",
+            "rank",
+            F.when(between, F.col("plo")).when(below, F.col("lo")).otherwise(F.col("phi")).alias("lo"),
+            F.when(between, F.col("phi")).when(below, F.col("plo")).otherwise(F.col("hi")).alias("hi"),
+            (F.col("offset") + F.when(between, F.col("le_lo")).when(below, 0).otherwise(F.col("le_hi")))
+            .cast("bigint")
+            .alias("offset"),
+            F.when(between, F.col("lt_hi") - F.col("le_lo"))
+            .when(below, F.col("lt_lo"))
+            .otherwise(F.col("m") - F.col("le_hi"))
+            .cast("bigint")
+            .alias("m"),
+            F.when(on_lo, F.col("plo")).when(on_hi, F.col("phi")).alias("v"),
+        )
+    else:
+        raise RuntimeError("grouped quantile search did not converge")
+
+    found = resolved[0]
+    for part in resolved[1:]:
+        found = found.unionByName(part.select(*found.columns))
+    picked = found.groupBy("_g").agg(
+        F.max(F.when(F.col("which") == "lo", F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("which") == "hi", F.col("v"))).alias("v_hi"),
+    )
+    large = picked.join(targets.select("_g", "h"), "_g").select(
+        "_g",
+        F.when((F.col("h") == 0) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo"))
+        .otherwise((1 - F.col("h")) * F.col("v_lo") + F.col("h") * F.col("v_hi"))
+        .alias("q"),
+    )
+    return small.unionByName(large).select("_g.*", "q")

@@ -16,7 +16,7 @@ from paratime.functions.rules import (
 )
 from paratime.operators.people import per_person_totals
 from paratime.operators.sequence import with_previous
-from paratime.operators.summary import group_stats, unit_totals
+from paratime.operators.summary import agg_with_median, group_stats, unit_totals
 from paratime.plans.pipeline import enriched_from_root
 from paratime.plans.reports import (
     SUMMARY_COLUMNS,
@@ -147,17 +147,21 @@ def interview_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def question_stats(mapped: DataFrame, approx_accuracy: int | None = None, rsd: float | None = None):
     x = F.col("elapsed_min")
-    med = F.median(x) if approx_accuracy is None else F.percentile_approx(x, 0.5, approx_accuracy)
-    interviews = (
-        F.count_distinct("interview__id")
-        if rsd is None
-        else F.approx_count_distinct("interview__id", rsd)
-    )
-    return mapped.groupBy("section", "variable").agg(
-        F.count(F.lit(1)).alias("events"),
-        interviews.alias("interviews"),
-        med.cast("double").alias("med"),
-        F.avg(x).alias("mean"),
+    keys = ["section", "variable"]
+    if approx_accuracy is not None:
+        return mapped.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("events"),
+            F.approx_count_distinct("interview__id", rsd or 0.05).alias("interviews"),
+            F.percentile_approx(x, 0.5, approx_accuracy).cast("double").alias("med"),
+            F.avg(x).alias("mean"),
+        )
+    aggs = {
+        "events": F.count(F.lit(1)),
+        "interviews": F.count_distinct("interview__id"),
+        "mean": F.avg(x),
+    }
+    return agg_with_median(mapped, keys, "elapsed_min", aggs).select(
+        *keys, "events", "interviews", "med", "mean"
     )
 
 

@@ -18,7 +18,7 @@ from paratime.operators.actions import (
     with_action_time,
 )
 from paratime.operators.events import dedup_events, taken_events
-from paratime.operators.summary import group_stats
+from paratime.operators.summary import agg_with_median, group_stats
 from paratime.plans.durations import durations_per_interview, section_totals
 from paratime.plans.pipeline import enriched_from_root
 from paratime.sources.tables import SurveyTables
@@ -95,11 +95,13 @@ def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
         "hours",
         F.timestamp_diff("MICROSECOND", F.col("_completed"), F.col("action_utc")) / F.lit(3_600_000_000.0),
     )
-    return approvals.groupBy("originator").agg(
-        F.count(F.lit(1)).alias("approvals"),
-        F.median("hours").alias("med_hours"),
-        F.max("hours").alias("max_hours"),
-    )
+    return agg_with_median(
+        approvals,
+        ["originator"],
+        "hours",
+        {"approvals": F.count(F.lit(1)), "max_hours": F.max("hours")},
+        median_name="med_hours",
+    ).select("originator", "approvals", "med_hours", "max_hours")
 
 
 def rejection_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -167,11 +169,9 @@ def _durations_with_interviews(spark: SparkSession, root: str) -> DataFrame:
 def household_size_durations(spark: SparkSession, root: str) -> DataFrame:
     """Median interview length by number of household members."""
     j = _durations_with_interviews(spark, root).where(F.col("household_size").isNotNull())
-    return (
-        j.groupBy("household_size")
-        .agg(F.count(F.lit(1)).alias("interviews"), F.median("minutes").alias("med"))
-        .withColumn("per_member", F.col("med") / F.col("household_size"))
-    )
+    return agg_with_median(
+        j, ["household_size"], "minutes", {"interviews": F.count(F.lit(1))}
+    ).withColumn("per_member", F.col("med") / F.col("household_size"))
 
 
 def _totals_with_interviews(spark: SparkSession, root: str) -> DataFrame:
@@ -236,11 +236,16 @@ def supervisor_team_summary(spark: SparkSession, root: str) -> DataFrame:
         .join(flags, "interview__id", "left")
         .join(durations, "interview__id", "left")
     )
-    return j.groupBy("supervisor").agg(
-        F.count(F.lit(1)).alias("interviews"),
-        F.count_if(F.coalesce("was_completed", F.lit(False))).alias("completed"),
-        F.count_if(F.coalesce("was_rejected", F.lit(False))).alias("rejected"),
-        F.median("minutes").alias("med_minutes"),
+    return agg_with_median(
+        j,
+        ["supervisor"],
+        "minutes",
+        {
+            "interviews": F.count(F.lit(1)),
+            "completed": F.count_if(F.coalesce("was_completed", F.lit(False))),
+            "rejected": F.count_if(F.coalesce("was_rejected", F.lit(False))),
+        },
+        median_name="med_minutes",
     )
 
 
@@ -255,7 +260,9 @@ def speeding_interviews(spark: SparkSession, root: str) -> DataFrame:
         F.min(version_from_path(F.col("export_file"))).alias("questionnaire_version")
     )
     j = durations.join(versions, "interview__id", "left")
-    medians = j.groupBy("questionnaire_version").agg(F.median("minutes").alias("version_median"))
+    medians = agg_with_median(
+        j, ["questionnaire_version"], "minutes", {}, median_name="version_median"
+    )
     flagged = j.join(medians, "questionnaire_version", "left").where(
         F.col("minutes") < F.col("version_median") * F.lit(SPEEDING_FRACTION)
     )
@@ -269,11 +276,9 @@ SPEED_Z = 2.0
 def interviewer_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Interviewers whose median interview length stands far from their peers'."""
     j = _durations_with_interviews(spark, root)
-    per = (
-        j.groupBy("responsible")
-        .agg(F.count(F.lit(1)).alias("interviews"), F.median("minutes").alias("med"))
-        .where(F.col("interviews") >= SPEED_MIN_INTERVIEWS)
-    )
+    per = agg_with_median(
+        j, ["responsible"], "minutes", {"interviews": F.count(F.lit(1))}
+    ).where(F.col("interviews") >= SPEED_MIN_INTERVIEWS)
     stats = per.agg(F.avg("med").alias("mu"), F.stddev_samp("med").alias("sigma")).first()
     if stats["sigma"] is None or stats["sigma"] == 0:
         return per.select(

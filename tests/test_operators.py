@@ -213,3 +213,38 @@ def test_questionnaire_nodes_and_map(spark):
     assert rows[(1, 0, 1, 0)]["variable"] == "q41" and rows[(1, 0, 1, 0)]["section"] == "P1: Health"
     got = sorted(tuple(r) for r in section_map_from_nodes(nodes).collect())
     assert got == [(1, "q00", "H1: Roster"), (1, "q40", "P1: Health"), (1, "q41", "P1: Health")]
+
+
+@pytest.mark.parametrize("limit", [3, 25, 10_000])
+def test_grouped_quantile_matches_brute_force(spark, limit):
+    from paratime.operators.quantile import grouped_quantile
+
+    rng = random.Random(limit)
+    rows = []
+    for g in ("a", "b", None):
+        size = {"a": 900, "b": 7, None: 300}[g]
+        for _ in range(size):
+            rows.append((g, "s", float(rng.choice([rng.randint(0, 30), rng.randint(0, 9000) / 13.0]))))
+    rows.append(("c", "s", None))
+    df = spark.createDataFrame(rows, "g string, s string, v double").repartition(5).cache()
+    for p in (0.5, 0.99):
+        got = {(r["g"], r["s"]): r["q"] for r in grouped_quantile(df, ["g", "s"], "v", p, exact_limit=limit, accuracy=50).collect()}
+        for g in ("a", "b", None):
+            want = type7([v for gg, _, v in rows if gg == g], p)
+            assert got[(g, "s")] == pytest.approx(want, rel=1e-12), (g, p)
+        assert ("c", "s") not in got
+
+
+def test_group_stats_same_with_bounded_median(spark):
+    from paratime.operators.summary import group_stats
+
+    rng = random.Random(11)
+    rows = [(s, m, float(rng.randint(1, 400))) for s in ("a", "b", None) for m in ("x", "y") for _ in range(60)]
+    df = spark.createDataFrame(rows, "section string, mode string, minutes double")
+    direct = group_stats(df, ["section", "mode"]).collect()
+    bounded = group_stats(df, ["section", "mode"], exact_limit=7).collect()
+    key = lambda r: (str(r["section"]), r["mode"])
+    for a, b in zip(sorted(direct, key=key), sorted(bounded, key=key)):
+        assert a["section"] == b["section"] and a["mode"] == b["mode"] and a["n_obs"] == b["n_obs"]
+        for c in ("med", "sd", "min", "max"):
+            assert a[c] == pytest.approx(b[c], rel=1e-12)
