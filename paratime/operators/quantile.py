@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paratime.session import checkpoint_root
+
 DEFAULT_EXACT_LIMIT = 2_000_000
 DEFAULT_ACCURACY = 10_000
 MAX_ROUNDS = 12
@@ -209,6 +211,7 @@ def grouped_quantile(
         targets.select("_g", F.lit("hi").alias("which"), F.col("k_hi").alias("rank"), *start)
     )
     state_cols = ["_g", "which", "rank", "lo", "hi", "offset", "m"]
+    checkpoint_root(df.sparkSession)
     resolved = []
     for _ in range(max_rounds):
         # The state is small (two rows per large group); checkpointing it

@@ -25,6 +25,7 @@ from paratime.plans.reports import (
 )
 from paratime.sources.report_config import load_rules
 from paratime.sources.tables import SurveyTables
+from paratime.session import survey_job
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -44,16 +45,19 @@ def section_totals(events: DataFrame) -> DataFrame:
     return unit_totals(mapped, ["interview__id", "section"])
 
 
+@survey_job
 def interview_section_totals(spark: SparkSession, root: str) -> DataFrame:
     """Minutes and event count of each interview in each section."""
     return section_totals(_events(spark, root))
 
 
+@survey_job
 def section_duration_summary(spark: SparkSession, root: str) -> DataFrame:
     """Two-level statistics per mapped section, without report rules."""
     return group_stats(section_totals(_events(spark, root)), ["section"])
 
 
+@survey_job
 def per_person_section_totals(spark: SparkSession, root: str) -> DataFrame:
     """Minutes per person of each interview in each person-level section."""
     rules = _rules(spark, root).get(PER_PERSON, ReportRules(PER_PERSON))
@@ -63,6 +67,7 @@ def per_person_section_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def section_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Display rank, per report, of every label found in events or named by rules."""
     rules = _rules(spark, root)
@@ -90,6 +95,7 @@ def section_ranks(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+@survey_job
 def collapsed_sections(spark: SparkSession, root: str) -> DataFrame:
     """Every fact row relabelled by each report's merge rules."""
     rules = _rules(spark, root)
@@ -114,6 +120,7 @@ def collapsed_sections(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+@survey_job
 def question_set_labels(spark: SparkSession, root: str) -> DataFrame:
     """Core or additional question set of each event in the split sections."""
     rules = _rules(spark, root).get(QUESTION_SET, ReportRules(QUESTION_SET))
@@ -122,6 +129,7 @@ def question_set_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def unmapped_variables(spark: SparkSession, root: str) -> DataFrame:
     """Variables with kept answer time but no section in their questionnaire version."""
     ev = _events(spark, root).where(F.col("section").isNull() & F.col("variable").isNotNull())
@@ -140,6 +148,7 @@ def durations_per_interview(events: DataFrame) -> DataFrame:
     )
 
 
+@survey_job
 def interview_durations(spark: SparkSession, root: str) -> DataFrame:
     """Total kept answering time per interview, with and without unmapped events."""
     return durations_per_interview(_events(spark, root))
@@ -165,11 +174,13 @@ def question_stats(mapped: DataFrame, approx_accuracy: int | None = None, rsd: f
     )
 
 
+@survey_job
 def question_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per question: answer events, interviews, exact median and mean answer time."""
     return question_stats(_mapped(spark, root))
 
 
+@survey_job
 def approx_question_medians(spark: SparkSession, root: str) -> DataFrame:
     """Per question: exact event count, sketch median and approximate interview count."""
     return question_stats(_mapped(spark, root), approx_accuracy=10_000, rsd=0.01).select(
@@ -181,6 +192,7 @@ SLOWEST_LIMIT = 20
 SLOWEST_MIN_EVENTS = 30
 
 
+@survey_job
 def slowest_questions(spark: SparkSession, root: str) -> DataFrame:
     """The twenty questions with the longest median answer time (30 events or more)."""
     qd = question_stats(_mapped(spark, root)).where(F.col("events") >= SLOWEST_MIN_EVENTS)
@@ -195,6 +207,7 @@ def slowest_questions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def daily_interview_activity(spark: SparkSession, root: str) -> DataFrame:
     """Interviews worked, answer events and kept minutes per UTC calendar day."""
     ev = _events(spark, root).withColumn("day", F.to_date("timestamp_utc"))
@@ -216,11 +229,13 @@ def transitions(mapped: DataFrame) -> DataFrame:
     )
 
 
+@survey_job
 def section_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often interviews move from one section to the next."""
     return transitions(_mapped(spark, root))
 
 
+@survey_job
 def version_module_durations(spark: SparkSession, root: str) -> DataFrame:
     """Section statistics per questionnaire version."""
     totals = unit_totals(_mapped(spark, root), ["interview__id", "questionnaire_version", "section"])
@@ -229,6 +244,7 @@ def version_module_durations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def approx_module_durations(spark: SparkSession, root: str) -> DataFrame:
     """The module report with sketch medians (other statistics exact)."""
     rules = _rules(spark, root).get(MODULE, ReportRules(MODULE))

@@ -22,6 +22,7 @@ from paratime.operators.summary import agg_with_median, group_stats
 from paratime.plans.durations import durations_per_interview, section_totals
 from paratime.plans.pipeline import enriched_from_root
 from paratime.sources.tables import SurveyTables
+from paratime.session import survey_job
 
 
 def interview_status(actions: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def upsert_status(spark: SparkSession, new_actions: DataFrame, history_path: str
     return spark.read.parquet(f"{out_path}/status")
 
 
+@survey_job
 def interview_status_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current status of every interview from its action history."""
     return interview_status(SurveyTables(spark, root).interview_actions)
@@ -63,6 +65,7 @@ def _first_time(code: int):
     return F.min(F.when(F.col("action") == F.lit(code), F.col("action_utc")))
 
 
+@survey_job
 def interview_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Key milestones of each interview from first answer to final approval."""
     a = with_action_time(SurveyTables(spark, root).interview_actions)
@@ -79,6 +82,7 @@ def interview_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Hours from completion to supervisor approval, per approving supervisor."""
     a = with_action_time(SurveyTables(spark, root).interview_actions)
@@ -104,6 +108,7 @@ def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
     ).select("originator", "approvals", "med_hours", "max_hours")
 
 
+@survey_job
 def rejection_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of each interviewer's completed interviews that supervisors rejected."""
     t = SurveyTables(spark, root)
@@ -120,6 +125,7 @@ def rejection_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def interview_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Where each interview id occurs: interview list, action history, event log."""
     t = SurveyTables(spark, root)
@@ -138,6 +144,7 @@ def interview_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def interviewer_daily_workload(spark: SparkSession, root: str) -> DataFrame:
     """Interviews touched, answers and events per interviewer and UTC day."""
     d = dedup_events(SurveyTables(spark, root).paradata)
@@ -149,6 +156,7 @@ def interviewer_daily_workload(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def orphan_events(spark: SparkSession, root: str) -> DataFrame:
     """Event logs of interviews the interview list does not know."""
     t = SurveyTables(spark, root)
@@ -166,6 +174,7 @@ def _durations_with_interviews(spark: SparkSession, root: str) -> DataFrame:
     return durations.join(t.interviews, "interview__id")
 
 
+@survey_job
 def household_size_durations(spark: SparkSession, root: str) -> DataFrame:
     """Median interview length by number of household members."""
     j = _durations_with_interviews(spark, root).where(F.col("household_size").isNotNull())
@@ -180,6 +189,7 @@ def _totals_with_interviews(spark: SparkSession, root: str) -> DataFrame:
     return totals.join(t.interviews, "interview__id")
 
 
+@survey_job
 def mode_module_durations(spark: SparkSession, root: str) -> DataFrame:
     """Section statistics for face-to-face against telephone interviews."""
     return group_stats(
@@ -187,6 +197,7 @@ def mode_module_durations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@survey_job
 def interviewer_module_durations(spark: SparkSession, root: str) -> DataFrame:
     """Section statistics per interviewer."""
     return group_stats(
@@ -201,12 +212,14 @@ def normalised_region(col):
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
+@survey_job
 def region_module_durations(spark: SparkSession, root: str) -> DataFrame:
     """Section statistics per region (case and surrounding spaces ignored)."""
     j = _totals_with_interviews(spark, root).withColumn("region", normalised_region(F.col("region")))
     return group_stats(j, ["region", "section"], stats=("med", "sd", "n_obs"))
 
 
+@survey_job
 def status_event_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Interviews whose listed status disagrees with the events logged for them."""
     t = SurveyTables(spark, root)
@@ -224,6 +237,7 @@ def status_event_consistency(spark: SparkSession, root: str) -> DataFrame:
     return j.where(bad).select("interview__id", "status", has.alias("has_completed"))
 
 
+@survey_job
 def supervisor_team_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per supervisor: interviews, completions, rejections and median interview length."""
     t = SurveyTables(spark, root)
@@ -252,6 +266,7 @@ def supervisor_team_summary(spark: SparkSession, root: str) -> DataFrame:
 SPEEDING_FRACTION = 1.0 / 3.0
 
 
+@survey_job
 def speeding_interviews(spark: SparkSession, root: str) -> DataFrame:
     """Interviews much shorter (under a third of the median) than usual for their version."""
     t = SurveyTables(spark, root)
@@ -273,6 +288,7 @@ SPEED_MIN_INTERVIEWS = 5
 SPEED_Z = 2.0
 
 
+@survey_job
 def interviewer_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Interviewers whose median interview length stands far from their peers'."""
     j = _durations_with_interviews(spark, root)

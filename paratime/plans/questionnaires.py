@@ -13,13 +13,16 @@ from paratime.sources.questionnaire import (
 )
 from paratime.sources.report_config import load_rules
 from paratime.sources.tables import SurveyTables
+from paratime.session import survey_job
 
 
+@survey_job
 def questionnaire_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Every node of every questionnaire document with path, type, title, variable, section."""
     return flatten_nodes(SurveyTables(spark, root).questionnaires)
 
 
+@survey_job
 def section_map(spark: SparkSession, root: str) -> DataFrame:
     """Section of each question variable, per questionnaire version."""
     return section_map_from_nodes(questionnaire_nodes(spark, root))
@@ -54,6 +57,7 @@ def version_diff(section_map_df: DataFrame) -> DataFrame:
     )
 
 
+@survey_job
 def questionnaire_version_diff(spark: SparkSession, root: str) -> DataFrame:
     """Question variables each version adds, drops or moves to another section."""
     return version_diff(section_map(spark, root))
@@ -105,6 +109,7 @@ def label_check(titles: DataFrame, rules: dict[str, ReportRules]) -> DataFrame:
     )
 
 
+@survey_job
 def config_label_check(spark: SparkSession, root: str) -> DataFrame:
     """Report-rule labels that match no section title of a questionnaire version."""
     t = SurveyTables(spark, root)
@@ -120,6 +125,7 @@ def group_labels(section_map_df: DataFrame, rules: ReportRules) -> DataFrame:
     return kept.select("section", rules.group(F.col("section")).alias("section_group"))
 
 
+@survey_job
 def section_group_labels(spark: SparkSession, root: str) -> DataFrame:
     """Short display group of each split section."""
     t = SurveyTables(spark, root)

@@ -1,10 +1,13 @@
-"""Session helpers: recommended settings and the shared work folder."""
+"""Session helpers: recommended settings, the job decorator and the shared work folder."""
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC wall-clock arithmetic and adaptive execution,
 # which coalesces small shuffles and splits skewed join partitions at runtime.
@@ -19,22 +22,43 @@ RECOMMENDED_CONF = {
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime settings the jobs assume (safe to call repeatedly)."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
+def survey_job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a named job taking ``(spark, root)``: the recommended settings are
+    applied before the job plans anything, so every job sees UTC and
+    adaptive execution however the session was built."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+        apply_recommended_conf(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stored tables.
 
-    Read from the running session; jobs never pick a machine-local folder.
+    Read from the running session (``spark.checkpoint.dir`` or the context's
+    checkpoint folder). A cluster session without one is an error, because a
+    machine-local folder is not visible to every executor. A local-mode
+    session runs every task on this machine, so there a fresh local folder is
+    set when none is named.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that store tables"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that store tables"
+            )
+        root = tempfile.mkdtemp(prefix="paratime-local-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -19,7 +19,7 @@ from paratime.operators.events import RAW_COLUMNS
 from paratime.operators.sections import attach_sections, with_version
 from paratime.operators.trim import keep_usable, trim_cutoff
 from paratime.plans.pipeline import ENRICHED_COLUMNS
-from paratime.session import new_work_folder
+from paratime.session import new_work_folder, survey_job
 from paratime.sources.questionnaire import lookup_map, section_map
 from paratime.sources.tables import SurveyTables
 from paratime.streaming.event_stream import DEFAULT_BUCKETS, EventStore, bucket_of, gaps_of
@@ -65,6 +65,7 @@ def _arrival_order(files: list[str]) -> list[str]:
     return sorted(files, key=lambda f: ("/late/" in f, f))
 
 
+@survey_job
 def incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the export files one by one and return the stored fact table."""
     t = SurveyTables(spark, root)
