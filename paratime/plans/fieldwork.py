@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paratime.functions.paths import is_taken, version_from_path
@@ -18,6 +18,7 @@ from paratime.operators.actions import (
     with_action_time,
 )
 from paratime.operators.events import dedup_events, taken_events
+from paratime.operators.sequence import with_running
 from paratime.operators.summary import agg_with_median, group_stats
 from paratime.plans.durations import durations_per_interview, section_totals
 from paratime.plans.pipeline import enriched_from_root
@@ -82,17 +83,31 @@ def interview_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Action histories are blocked by time for the running "last completion"
+# value: 2**36 microseconds (about 19 hours) per block.
+ACTION_TIME_BLOCK_BITS = 36
+
+
+def last_completion(actions: DataFrame, block_bits: int = ACTION_TIME_BLOCK_BITS) -> DataFrame:
+    """Each timed action with ``_completed``: the latest completion at or before it.
+
+    Actions are ordered by time, then action code (a completion sorts before
+    an approval of the same second). The running maximum of completion times
+    is taken per (interview, time block) and carried across blocks, so one
+    interview with a very long history never becomes one task.
+    """
+    completed_at = F.when(F.col("action") == F.lit(COMPLETED), F.col("action_utc"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = actions.withColumn("order", F.timestamp_diff("MICROSECOND", epoch, F.col("action_utc")))
+    return with_running(
+        timed, ["order", "action"], completed_at, "max", "_completed", block_bits=block_bits
+    ).drop("order")
+
+
 @survey_job
 def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Hours from completion to supervisor approval, per approving supervisor."""
-    a = with_action_time(SurveyTables(spark, root).interview_actions)
-    w = (
-        Window.partitionBy("interview__id")
-        .orderBy("action_utc", "action")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    completed_at = F.when(F.col("action") == F.lit(COMPLETED), F.col("action_utc"))
-    a = a.withColumn("_completed", F.last(completed_at, ignorenulls=True).over(w))
+    a = last_completion(with_action_time(SurveyTables(spark, root).interview_actions))
     approvals = a.where(
         (F.col("action") == F.lit(APPROVED_BY_SUPERVISOR)) & F.col("_completed").isNotNull()
     ).withColumn(

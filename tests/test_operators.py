@@ -248,3 +248,33 @@ def test_group_stats_same_with_bounded_median(spark):
         assert a["section"] == b["section"] and a["mode"] == b["mode"] and a["n_obs"] == b["n_obs"]
         for c in ("med", "sd", "min", "max"):
             assert a[c] == pytest.approx(b[c], rel=1e-12)
+
+
+def test_last_completion_across_time_blocks_matches_brute_force(spark):
+    """One interview with a long history spread over many small time blocks."""
+    import datetime as dt
+
+    from paratime.plans.fieldwork import last_completion
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(300):
+        t = base + dt.timedelta(seconds=rng.randrange(0, 5000))
+        rows.append(("hot", rng.choice([3, 5, 5, 7]), t, f"sv{i % 3}"))
+    rows += [("cold", 5, base, "sv0"), ("cold", 3, base, "sv1"), ("late", 5, None, "sv2")]
+    df = spark.createDataFrame(
+        rows, "interview__id string, action int, action_utc timestamp_ntz, originator string"
+    )
+    got = {
+        (r["interview__id"], r["action"], r["action_utc"], r["originator"]): r["_completed"]
+        for r in last_completion(df, block_bits=30).collect()
+    }
+    for key in set(rows):
+        iid, action, t, _ = key
+        done = [
+            c[2]
+            for c in rows
+            if c[0] == iid and c[1] == 3 and t is not None and c[2] is not None and c[2] <= t
+        ]
+        assert got[key] == (max(done) if done else None)
