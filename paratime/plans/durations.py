@@ -14,6 +14,7 @@ from paratime.functions.rules import (
     QUESTION_SET,
     ReportRules,
 )
+from paratime.operators.bootstrap import median_intervals
 from paratime.operators.people import per_person_totals
 from paratime.operators.sequence import with_previous
 from paratime.operators.summary import agg_with_median, group_stats, unit_totals
@@ -258,3 +259,25 @@ def approx_module_durations(spark: SparkSession, root: str) -> DataFrame:
         .orderBy(F.col("rank").asc_nulls_last(), "section")
         .select(*SUMMARY_COLUMNS)
     )
+
+
+@survey_job
+def median_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per section of the module report: the exact median of interview minutes
+    and its 95% percentile interval from a Poisson bootstrap over interviews
+    (200 replicates, fixed seed, so reruns give the same interval)."""
+    rules = _rules(spark, root).get(MODULE, ReportRules(MODULE))
+    totals = (
+        section_totals(_events(spark, root))
+        .where(~rules.exclude(F.col("section")))
+        .select("interview__id", "section", "minutes")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    point = group_stats(totals, ["section"], stats=("med", "n_obs"))
+    intervals = median_intervals(totals, ["section"], "interview__id", "minutes")
+    out = point.join(intervals, "section", "left").withColumn(
+        "rank", rules.rank(F.col("section"))
+    )
+    return out.orderBy(F.col("rank").asc_nulls_last(), "section").select(
+        "section", "med", "ci_low", "ci_high", "n_obs", "replicates", "rank"
+    )

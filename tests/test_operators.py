@@ -278,3 +278,67 @@ def test_last_completion_across_time_blocks_matches_brute_force(spark):
             if c[0] == iid and c[1] == 3 and t is not None and c[2] is not None and c[2] <= t
         ]
         assert got[key] == (max(done) if done else None)
+
+
+def _type7(values, p):
+    xs = sorted(values)
+    pos = (len(xs) - 1) * p
+    k = math.floor(pos)
+    h = pos - k
+    return xs[k] if k + 1 >= len(xs) or h == 0 else (1 - h) * xs[k] + h * xs[k + 1]
+
+
+@pytest.mark.parametrize("exact_limit", [3, 2_000_000])
+def test_bootstrap_median_intervals_match_brute_force(spark, exact_limit):
+    """Replicate medians and interval ends equal a Python resample using the
+    same drawn multiplicities; the bounded search path gives the same result."""
+    from paratime.operators.bootstrap import median_intervals, replicate_medians, replicate_weights
+
+    rng = random.Random(11)
+    rows = [(f"i{i}", "big", float(rng.randrange(1, 40))) for i in range(60)]
+    rows += [(f"i{i}", "small", rng.random()) for i in range(5)]
+    rows += [("i0", "single", 2.5), (None, "big", 7.0), ("i1", "tied", 1.0), ("i2", "tied", 1.0)]
+    df = spark.createDataFrame(rows, "interview__id string, section string, minutes double")
+    reps = 25
+    weights = replicate_weights(df, "interview__id", reps, seed=5).collect()
+    draws = {}
+    for w in weights:
+        draws.setdefault((w["section"], w["replicate"]), []).extend([w["minutes"]] * w["weight"])
+    want_meds = {k: _type7(v, 0.5) for k, v in draws.items()}
+    got_meds = {
+        (r["section"], r["replicate"]): r["med"]
+        for r in replicate_medians(
+            df, ["section"], "interview__id", "minutes", reps, seed=5, exact_limit=exact_limit
+        ).collect()
+    }
+    assert set(got_meds) == set(want_meds)
+    for k, v in want_meds.items():
+        assert got_meds[k] == pytest.approx(v, rel=1e-12)
+    got = {
+        r["section"]: r
+        for r in median_intervals(
+            df, ["section"], "interview__id", "minutes", reps, 0.9, seed=5, exact_limit=exact_limit
+        ).collect()
+    }
+    for section in {s for s, _ in want_meds}:
+        meds = [v for (s, _), v in want_meds.items() if s == section]
+        assert got[section]["replicates"] == len(meds)
+        assert got[section]["ci_low"] == pytest.approx(_type7(meds, 0.05), rel=1e-12)
+        assert got[section]["ci_high"] == pytest.approx(_type7(meds, 0.95), rel=1e-12)
+
+
+def test_bootstrap_draws_are_poisson_one_and_repeatable(spark):
+    from paratime.operators.bootstrap import replicate_weights
+
+    df = spark.range(4000).select(F.col("id").cast("string").alias("unit"), F.lit(1.0).alias("x"))
+    a = replicate_weights(df, "unit", 5, seed=3)
+    stats = a.agg(F.sum("weight").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    total = 4000 * 5
+    # Mean multiplicity 1 and P(K = 0) = exp(-1), within five standard errors.
+    assert abs(stats["s"] / total - 1.0) < 5 * math.sqrt(1.0 / total)
+    p0 = 1 - stats["n"] / total
+    assert abs(p0 - math.exp(-1)) < 5 * math.sqrt(p0 * (1 - p0) / total)
+    b = replicate_weights(df.repartition(7), "unit", 5, seed=3)
+    assert sorted(a.collect()) == sorted(b.collect())
+    c = replicate_weights(df, "unit", 5, seed=4)
+    assert sorted(a.collect()) != sorted(c.collect())

@@ -47,3 +47,22 @@ def test_enriched_events_match_sql(spark, sf):
     got = reports.enriched_events(spark, folder).collect()
     want = duck_for(folder).sql(reports_sql.ENRICHED_EVENTS_SQL).fetchall()
     assert_rows_match(got, want)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_median_intervals_surround_the_module_medians(spark, sf):
+    from paratime.plans import durations
+
+    folder = sf_dir(sf)
+    module = {r["section"]: r for r in reports.module_durations(spark, folder).collect()}
+    got = durations.median_confidence_intervals(spark, folder).collect()
+    assert [r["section"] for r in got] == list(module)
+    for r in got:
+        m = module[r["section"]]
+        assert r["med"] == pytest.approx(m["med"]) and r["n_obs"] == m["n_obs"]
+        assert r["rank"] == m["rank"] and r["replicates"] <= 200
+        assert r["ci_low"] <= r["ci_high"]
+        assert m["min"] <= r["ci_low"] and r["ci_high"] <= m["max"]
+    again = durations.median_confidence_intervals(spark, folder).collect()
+    assert again == got
+
