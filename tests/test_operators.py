@@ -342,3 +342,38 @@ def test_bootstrap_draws_are_poisson_one_and_repeatable(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     c = replicate_weights(df, "unit", 5, seed=4)
     assert sorted(a.collect()) != sorted(c.collect())
+
+
+def _modified_z(values, x):
+    med = _type7(values, 0.5)
+    dev = [abs(v - med) for v in values]
+    mad = _type7(dev, 0.5)
+    mean_ad = sum(dev) / len(dev)
+    if mad > 0:
+        return (x - med) / (1.4826 * mad)
+    if mean_ad > 0:
+        return (x - med) / (1.253314 * mean_ad)
+    return 0.0
+
+
+def test_robust_z_matches_brute_force(spark):
+    """Groups: ordinary, more than half tied (MAD 0), all equal, one row, null key, null values."""
+    from paratime.operators.robust import with_robust_z
+
+    rng = random.Random(3)
+    rows = [(i, "wide", float(rng.randrange(0, 100)), rng.random()) for i in range(40)]
+    rows += [(100 + i, "tied", 5.0 if i < 6 else float(i), 1.0) for i in range(9)]
+    rows += [(200 + i, "flat", 2.0, 2.0) for i in range(4)]
+    rows += [(300, "one", 9.0, None), (301, None, 1.0, 3.0), (302, None, 4.0, 3.5), (303, "wide", None, 0.5)]
+    df = spark.createDataFrame(rows, "id int, peer string, a double, b double")
+    got = {r["id"]: r for r in with_robust_z(df, ["peer"], {"a": "za", "b": "zb"}).collect()}
+    assert len(got) == len(rows)
+    for col, z in (("a", "za"), ("b", "zb")):
+        idx = 2 if col == "a" else 3
+        for row in rows:
+            x = row[idx]
+            if x is None:
+                assert got[row[0]][z] is None
+                continue
+            peers = [r[idx] for r in rows if r[1] == row[1] and r[idx] is not None]
+            assert got[row[0]][z] == pytest.approx(_modified_z(peers, x), rel=1e-9, abs=1e-12)
