@@ -4,15 +4,17 @@ Steps: take rows of the event files the default scan reads, drop passive
 events and time the rest, take the exact 0.99 quantile of all gaps as the
 outlier cutoff, keep gaps strictly between 0 and the cutoff, parse payloads,
 and attach each event's section from the questionnaire version named in its
-export path. The cutoff reads only the gap column (Catalyst prunes payload
-parsing from that pass); the fact table itself stays a lazy plan, so each
-consumer computes just the columns it reads.
+export path. The log is scanned and shuffled once: the windowed gaps, with
+the payload still unparsed, are cached by the cutoff pass and read again by
+the fact table, so payloads are parsed only for kept rows and each consumer
+computes just the columns it reads.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paratime.operators.events import taken_events, with_payload
@@ -79,9 +81,15 @@ class Enriched:
 def build_enriched(
     paradata: DataFrame, questionnaires: DataFrame, exact_limit: int = DEFAULT_EXACT_LIMIT
 ) -> Enriched:
-    gaps = with_version(timed_events(paradata))
-    n, cutoff = trim_cutoff(gaps, exact_limit=exact_limit)
-    kept = keep_usable(gaps, cutoff)
+    # The windowed gaps are kept (raw payload, not yet parsed) for the second
+    # pass: the cutoff pass fills the cache, and the fact table reads it
+    # instead of scanning and shuffling the log again.
+    raw = with_gaps(taken_events(paradata).select(*_TIMED_INPUT)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    n, cutoff = trim_cutoff(raw, exact_limit=exact_limit)
+    gaps = with_version(with_payload(raw))
+    kept = with_version(with_payload(keep_usable(raw, cutoff)))
     events = attach_sections(kept, lookup_map(section_map(questionnaires)))
     return Enriched(gaps=gaps, n=n, cutoff=cutoff, kept=kept, events=events)
 
