@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # ending '.bak', notes) is skipped.
 EVENT_FILE_NAME = "paradata.tab"
 BACKUP_SUFFIX = ".bak"
+# Export folder holding tails of interviews that arrive after the regular files.
+LATE_FOLDER = "/late/"
 
 
 def is_taken(path: Column, file_name: str = EVENT_FILE_NAME) -> Column:
@@ -20,6 +22,11 @@ def is_backup(path: Column) -> Column:
     return path.endswith(BACKUP_SUFFIX)
 
 
+def is_late(path: Column) -> Column:
+    """True for files in a late-arrival folder."""
+    return path.contains(LATE_FOLDER)
+
+
 def version_from_path(path: Column) -> Column:
     """Integer after '/v' in the path; null if absent."""
     digits = F.nullif(F.regexp_extract(path, r"/v([0-9]+)", 1), F.lit(""))

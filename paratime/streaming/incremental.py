@@ -15,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paratime.functions.paths import is_late
 from paratime.operators.events import RAW_COLUMNS
 from paratime.operators.sections import attach_sections, with_version
 from paratime.operators.trim import keep_usable, trim_cutoff
 from paratime.plans.pipeline import ENRICHED_COLUMNS
+from paratime.plans.runs import ENRICHED_SCHEMA
 from paratime.session import new_work_folder, survey_job
 from paratime.sources.questionnaire import lookup_map, section_map
+from paratime.sources.sinks import is_complete
 from paratime.sources.tables import SurveyTables
 from paratime.streaming.event_stream import DEFAULT_BUCKETS, EventStore, bucket_of, gaps_of
 
@@ -44,6 +47,9 @@ class IncrementalLoader:
             }
         ).persist()
         touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
+        if not touched:
+            tagged.unpersist()
+            return
         self.store._overwrite_partitions(tagged, "raw", "bucket", "batch")
         tagged.unpersist()
         self.store.refresh("gaps", touched, gaps_of)
@@ -57,21 +63,23 @@ class IncrementalLoader:
         return self.store.raw().select("export_file").distinct()
 
     def fact(self) -> DataFrame:
+        if not is_complete(self.spark, self.fact_path):
+            return self.spark.createDataFrame([], ENRICHED_SCHEMA)
         return self.spark.read.parquet(self.fact_path)
 
 
-def _arrival_order(files: list[str]) -> list[str]:
-    """Regular files first, late folders last, each group by name."""
-    return sorted(files, key=lambda f: ("/late/" in f, f))
-
-
 @survey_job
 def incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
-    """Deliver the export files one by one and return the stored fact table."""
+    """Deliver the export files in their two arrival waves (regular files, then
+    the late tails) and return the stored fact table.
+
+    Each delivery refreshes the exact cutoff and the fact table over all gaps,
+    so deliveries are whole waves of files, not single files: the work grows
+    with the number of waves, not with the number of files.
+    """
     t = SurveyTables(spark, root)
     loader = IncrementalLoader(spark, new_work_folder(spark, "incremental"), t.questionnaires)
-    paradata = t.paradata
-    files = [r["export_file"] for r in paradata.select("export_file").distinct().collect()]
-    for name in _arrival_order(files):
-        loader.deliver(paradata.where(F.col("export_file") == F.lit(name)))
+    late = is_late(F.col("export_file"))
+    loader.deliver(t.paradata.where(~late))
+    loader.deliver(t.paradata.where(late))
     return loader.fact().select(*ENRICHED_COLUMNS)
