@@ -114,14 +114,17 @@ def test_report_display_rows(spark):
     assert got[1]["med"] == "1,234.50" and got[1]["sd"] == "0.13" and got[1]["min"] is None
 
 
-def _split_into_files(spark, root: str, parts: int) -> str:
-    """Write the event table into several files in stored order, oldest first."""
+def _split_into_files(spark, root: str, parts: int, by_time: bool = False) -> str:
+    """Write the event table into several files in stored order (or event-time
+    order), oldest first."""
     import time
 
     import pyarrow.parquet as pq
 
     src = scratch()
     table = pq.read_table(f"{root}/paradata.parquet")
+    if by_time:
+        table = table.sort_by("timestamp_utc")
     n = table.num_rows
     for k in range(parts):
         lo, hi = k * n // parts, (k + 1) * n // parts
@@ -171,3 +174,42 @@ def test_incremental_load_any_order_and_repeats(spark):
     want = reports.enriched_events(spark, root).collect()
     assert_rows_match(got, want)
     assert loader.done_files().count() == len(files)
+
+
+def _hourly_exact(root: str):
+    from paratime.plans import rules_sql
+    from tests.conftest import duck_for
+
+    return duck_for(root).sql(rules_sql.HOURLY_ACTIVE_EVENTS_SQL).fetchall()
+
+
+def test_streaming_hourly_window_state_matches_batch(spark):
+    """Window state over three batches, restarted after the first, equals the
+    totals over the whole table."""
+    root = sf_dir("sf0.001")
+    src = _split_into_files(spark, root, 3)
+    base = scratch()
+    with pytest.raises(Exception):
+        stream_jobs.stream_hourly_active_events(
+            spark, src, f"{base}/state", f"{base}/ckpt", file_glob="*.parquet",
+            stop_after_batches=1,
+        )
+    got = stream_jobs.stream_hourly_active_events(
+        spark, src, f"{base}/state", f"{base}/ckpt", file_glob="*.parquet"
+    ).collect()
+    assert_rows_match(got, _hourly_exact(root))
+
+
+def test_streaming_hourly_closes_windows_behind_the_lateness_bound(spark):
+    """Files in event-time order: windows far behind the latest event close
+    while later files arrive, and closed plus open windows give the same
+    totals as the whole table."""
+    root = sf_dir("sf0.001")
+    src = _split_into_files(spark, root, 4, by_time=True)
+    base = scratch()
+    got = stream_jobs.stream_hourly_active_events(
+        spark, src, f"{base}/state", f"{base}/ckpt", lateness_hours=48, file_glob="*.parquet"
+    ).collect()
+    closed = spark.read.parquet(f"{base}/state/hourly_closed").count()
+    assert closed > 0
+    assert_rows_match(got, _hourly_exact(root))
