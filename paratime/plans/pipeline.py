@@ -84,12 +84,13 @@ def build_enriched(
     # The windowed gaps are kept (raw payload, not yet parsed) for the second
     # pass: the cutoff pass fills the cache, and the fact table reads it
     # instead of scanning and shuffling the log again.
-    raw = with_gaps(taken_events(paradata).select(*_TIMED_INPUT)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # The version is read from the export path before the shuffle, so the
+    # long path string is neither shuffled nor cached.
+    taken = with_version(taken_events(paradata).select(*_TIMED_INPUT)).drop("export_file")
+    raw = with_gaps(taken).persist(StorageLevel.MEMORY_AND_DISK)
     n, cutoff = trim_cutoff(raw, exact_limit=exact_limit)
-    gaps = with_version(with_payload(raw))
-    kept = with_version(with_payload(keep_usable(raw, cutoff)))
+    gaps = with_payload(raw)
+    kept = with_payload(keep_usable(raw, cutoff))
     events = attach_sections(kept, lookup_map(section_map(questionnaires)))
     return Enriched(gaps=gaps, n=n, cutoff=cutoff, kept=kept, events=events)
 
