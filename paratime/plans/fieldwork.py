@@ -142,20 +142,31 @@ def rejection_rates(spark: SparkSession, root: str) -> DataFrame:
 
 @survey_job
 def interview_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Where each interview id occurs: interview list, action history, event log."""
+    """Where each interview id occurs: interview list, action history, event log.
+
+    The three id lists are stacked and grouped once (partially aggregated per
+    task), rather than joined pairwise, so the tables are shuffled once.
+    """
     t = SurveyTables(spark, root)
-    listed = t.interviews.select("interview__id").distinct().withColumn("in_interviews", F.lit(True))
-    acted = t.interview_actions.select("interview__id").distinct().withColumn("in_actions", F.lit(True))
-    logged = t.paradata.groupBy("interview__id").agg(
-        F.count_if(is_taken(F.col("export_file"))).alias("events")
-    ).withColumn("in_paradata", F.lit(True))
-    allk = listed.join(acted, "interview__id", "full").join(logged, "interview__id", "full")
-    return allk.select(
-        "interview__id",
-        F.coalesce("in_interviews", F.lit(False)).alias("in_interviews"),
-        F.coalesce("in_actions", F.lit(False)).alias("in_actions"),
-        F.coalesce("in_paradata", F.lit(False)).alias("in_paradata"),
-        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+    zero = F.lit(0).cast("bigint")
+    ids = (
+        t.interviews.select("interview__id", F.lit("list").alias("_in"), zero.alias("_events"))
+        .unionByName(
+            t.interview_actions.select("interview__id", F.lit("actions").alias("_in"), zero.alias("_events"))
+        )
+        .unionByName(
+            t.paradata.select(
+                "interview__id",
+                F.lit("log").alias("_in"),
+                is_taken(F.col("export_file")).cast("bigint").alias("_events"),
+            )
+        )
+    )
+    return ids.groupBy("interview__id").agg(
+        F.max(F.col("_in") == "list").alias("in_interviews"),
+        F.max(F.col("_in") == "actions").alias("in_actions"),
+        F.max(F.col("_in") == "log").alias("in_paradata"),
+        F.sum("_events").alias("events"),
     )
 
 
