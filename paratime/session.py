@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs rely on: UTC wall-clock arithmetic and adaptive execution,
 # which coalesces small shuffles and splits skewed join partitions at runtime.
@@ -26,14 +29,59 @@ def apply_recommended_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+# Shuffle sizing: a target of 128 MiB per shuffle partition before adaptive
+# execution coalesces small ones, with the pruned, compressed shuffle taken
+# as about twice the Parquet bytes of the log. Beyond the cap (a 100 TB log
+# reaches it) partitions grow past the target and adaptive execution splits
+# the skewed ones.
+SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
+PARQUET_EXPANSION = 2
+MAX_SHUFFLE_PARTITIONS = 200_000
+SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
+EVENT_TABLE = "paradata.parquet"
+
+
+def shuffle_partitions_for(input_bytes: int, parallelism: int) -> int:
+    """Shuffle partitions for a log of ``input_bytes`` on-disk bytes: one per
+    128 MiB of shuffled data, at least the cluster's parallelism, capped."""
+    wanted = math.ceil(input_bytes * PARQUET_EXPANSION / SHUFFLE_PARTITION_BYTES)
+    return max(parallelism, min(wanted, MAX_SHUFFLE_PARTITIONS))
+
+
+def size_shuffle_partitions(spark: SparkSession, root: str) -> None:
+    """On a cluster session left at Spark's default of 200 shuffle partitions,
+    size them from the event log's file bytes (read as file metadata only).
+
+    A count the user set, or a local session, is left as it is.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        return
+    if spark.conf.get("spark.sql.shuffle.partitions") != SPARK_DEFAULT_SHUFFLE_PARTITIONS:
+        return
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(f"{root.rstrip('/')}/{EVENT_TABLE}")
+        )
+        total = files.agg(F.sum("length")).first()[0] or 0
+    except AnalysisException:
+        return
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(total, sc.defaultParallelism)))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLE_PARTITION_BYTES))
+
+
 def survey_job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark a named job taking ``(spark, root)``: the recommended settings are
     applied before the job plans anything, so every job sees UTC and
-    adaptive execution however the session was built."""
+    adaptive execution however the session was built, and a cluster session
+    still at the default shuffle width gets one sized to the log."""
 
     @functools.wraps(fn)
     def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
         apply_recommended_conf(spark)
+        size_shuffle_partitions(spark, root)
         return fn(spark, root, *args, **kwargs)
 
     return run

@@ -377,3 +377,22 @@ def test_robust_z_matches_brute_force(spark):
                 continue
             peers = [r[idx] for r in rows if r[1] == row[1] and r[idx] is not None]
             assert got[row[0]][z] == pytest.approx(_modified_z(peers, x), rel=1e-9, abs=1e-12)
+
+
+def test_shuffle_partitions_scale_with_the_log():
+    from paratime.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions_for
+
+    mib = 1024 * 1024
+    assert shuffle_partitions_for(0, 64) == 64
+    assert shuffle_partitions_for(10 * mib, 8) == 8
+    # One partition per 128 MiB of shuffled data, taken as twice the Parquet bytes.
+    assert shuffle_partitions_for(1024 * 1024 * mib, 8000) == 16384
+    assert shuffle_partitions_for(100 * 10**12, 8000) == MAX_SHUFFLE_PARTITIONS
+
+
+def test_session_sizing_leaves_local_sessions_alone(spark):
+    from paratime.session import size_shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    size_shuffle_partitions(spark, sf_dir("sf0.001"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
