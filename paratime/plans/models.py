@@ -113,7 +113,7 @@ def length_accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("split").agg(
         F.count(F.lit(1)).alias("interviews"),
         F.avg(F.abs(F.log("predicted_minutes") - log_minutes)).alias("mae_log"),
-        F.avg(F.abs(F.lit(guess) - log_minutes)).alias("baseline_mae_log"),
+        F.avg(F.abs(F.lit(guess) - log_minutes)).alias("constant_guess_mae_log"),
     )
 
 

@@ -42,7 +42,7 @@ def test_length_model_beats_a_constant_guess_on_held_out_interviews(spark):
     pred = models.interview_length_model(spark, sf_dir("sf0.01"))
     acc = {r["split"]: r for r in models.length_accuracy(pred).collect()}
     assert acc["test"]["interviews"] > 0
-    assert acc["test"]["mae_log"] < acc["test"]["baseline_mae_log"]
+    assert acc["test"]["mae_log"] < acc["test"]["constant_guess_mae_log"]
     timed = durations.interview_durations(spark, sf_dir("sf0.01")).where(F.col("minutes") > 0)
     assert pred.count() == timed.join(
         spark.read.parquet(f"{sf_dir('sf0.01')}/interviews.parquet"), "interview__id"
