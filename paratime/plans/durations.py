@@ -170,7 +170,9 @@ def question_stats(mapped: DataFrame, approx_accuracy: int | None = None, rsd: f
         "interviews": F.count_distinct("interview__id"),
         "mean": F.avg(x),
     }
-    return agg_with_median(mapped, keys, "elapsed_min", aggs).select(
+    # Answer events come from the cached gap table; a second event-level
+    # cache would cost more than reading them again.
+    return agg_with_median(mapped, keys, "elapsed_min", aggs, cache_input=False).select(
         *keys, "events", "interviews", "med", "mean"
     )
 
