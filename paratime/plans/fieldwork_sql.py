@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the fieldwork jobs, used by the tests."""
 
 from paratime.plans.durations_sql import INTERVIEW_DURATIONS_SQL, INTERVIEW_SECTION_TOTALS_SQL
+from paratime.plans.events_sql import EVENT_DEDUP_SQL
 
 ACTIONS_SQL = """
 SELECT DISTINCT a.*,
@@ -143,3 +144,13 @@ SELECT d.interview__id, d.questionnaire_version, d.minutes, m.version_median
 FROM d JOIN m ON m.questionnaire_version IS NOT DISTINCT FROM d.questionnaire_version
 WHERE d.minutes < m.version_median / 3.0
 """
+
+INTERVIEWER_DAILY_WORKLOAD_SQL = f"""
+SELECT responsible, CAST(timestamp_utc AS DATE) AS day,
+       count(DISTINCT interview__id) AS interviews,
+       count(*) FILTER (WHERE event = 'AnswerSet') AS answers,
+       count(*) AS events
+FROM ({EVENT_DEDUP_SQL}) d
+WHERE role = 1 AND responsible IS NOT NULL
+GROUP BY ALL
+"""
