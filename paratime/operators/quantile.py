@@ -1,6 +1,6 @@
 """Exact quantiles with bounded memory.
 
-R's default quantile (Hyndman and Fan type 7) interpolates linearly at the
+The type-7 quantile of Hyndman and Fan (1996) interpolates linearly at the
 zero-based position ``(n - 1) * p``: ``(1 - h) * x[k] + h * x[k + 1]`` with
 ``k = floor(pos)`` and ``h = pos - k``. Computing it needs two exact order
 statistics.
