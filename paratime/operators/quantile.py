@@ -7,7 +7,7 @@ statistics.
 
 When the value count is at most ``exact_limit``, the values are sorted in
 one task (``sort_array(collect_list(x))``); that buffer is bounded by the
-checked count.
+checked count, and only the values at the target ranks leave the task.
 Above it, the target ranks are narrowed: ``percentile_approx`` (a bounded
 sketch, merged map-side) proposes pivots close to the ranks, one counting
 pass places each rank relative to the pivots, and the search continues inside
@@ -70,9 +70,20 @@ def order_statistics(
     for _ in range(MAX_ROUNDS):
         sub = values.where(_in_bounds(lo, hi))
         if m <= exact_limit:
-            arr = sub.agg(F.sort_array(F.collect_list("x")).alias("xs")).first()["xs"]
-            for r in pending:
-                result[r] = float(arr[r - offset])
+            # Sorted in one task (bounded by the checked count); only the
+            # picked values come back, not the sorted list.
+            picked = (
+                sub.agg(F.sort_array(F.collect_list("x")).alias("xs"))
+                .select(
+                    *[
+                        F.element_at("xs", F.lit(r - offset + 1)).alias(f"r{i}")
+                        for i, r in enumerate(pending)
+                    ]
+                )
+                .first()
+            )
+            for i, r in enumerate(pending):
+                result[r] = float(picked[f"r{i}"])
             return result
         delta = 2.0 / accuracy
         fracs = set()
