@@ -38,15 +38,16 @@ def test_length_model_recovers_a_noise_free_law(spark):
         assert r["predicted_minutes"] == pytest.approx(r["minutes"], rel=1e-3)
 
 
-def test_length_model_beats_a_constant_guess_on_held_out_interviews(spark):
-    pred = models.interview_length_model(spark, sf_dir("sf0.01"))
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_length_model_beats_a_constant_guess_on_held_out_interviews(spark, sf):
+    folder = sf_dir(sf)
+    pred = models.interview_length_model(spark, folder)
     acc = {r["split"]: r for r in models.length_accuracy(pred).collect()}
     assert acc["test"]["interviews"] > 0
     assert acc["test"]["mae_log"] < acc["test"]["constant_guess_mae_log"]
-    timed = durations.interview_durations(spark, sf_dir("sf0.01")).where(F.col("minutes") > 0)
-    assert pred.count() == timed.join(
-        spark.read.parquet(f"{sf_dir('sf0.01')}/interviews.parquet"), "interview__id"
-    ).count()
+    timed = durations.interview_durations(spark, folder).where(F.col("minutes") > 0)
+    listed = spark.read.parquet(f"{folder}/interviews.parquet").select("interview__id").distinct()
+    assert pred.count() == timed.join(listed, "interview__id").count()
 
 
 def _profile_rows(rng, people, factor, sections="ABCD"):
