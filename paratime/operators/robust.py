@@ -27,7 +27,9 @@ OUTLIER_Z = 3.5
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    r = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"_r_{k}"])
