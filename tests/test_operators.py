@@ -251,7 +251,7 @@ def test_group_stats_same_with_bounded_median(spark):
 
 
 def test_last_completion_across_time_blocks_matches_brute_force(spark):
-    """One interview with a long history spread over many small time blocks."""
+    """One made-up interview with a long action history spread over many small time blocks."""
     import datetime as dt
 
     from paratime.plans.fieldwork import last_completion
@@ -291,7 +291,8 @@ def _type7(values, p):
 @pytest.mark.parametrize("exact_limit", [3, 2_000_000])
 def test_bootstrap_median_intervals_match_brute_force(spark, exact_limit):
     """Replicate medians and interval ends equal a Python resample using the
-    same drawn multiplicities; the bounded search path gives the same result."""
+    same drawn multiplicities; the bounded search path gives the same result.
+    The interview totals are made up for the test."""
     from paratime.operators.bootstrap import median_intervals, replicate_medians, replicate_weights
 
     rng = random.Random(11)
@@ -357,7 +358,8 @@ def _modified_z(values, x):
 
 
 def test_robust_z_matches_brute_force(spark):
-    """Groups: ordinary, more than half tied (MAD 0), all equal, one row, null key, null values."""
+    """Made-up groups: ordinary, more than half tied (MAD 0), all equal, one row,
+    null key, null values."""
     from paratime.operators.robust import with_robust_z
 
     rng = random.Random(3)
