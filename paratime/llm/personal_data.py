@@ -118,6 +118,10 @@ def mark_personal_data(docs: DataFrame, text: str = "text", to: str = "personal_
     return docs.withColumn(to, F.arrow_udf(_spans, SPANS)(text))
 
 
+def _of_kinds(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def _joined(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
@@ -127,8 +131,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Per document: counts of addresses, cards and phones, and all personal-data spans."""
     found = mark_personal_data(documents(spark, root))
     spans = F.col("personal_data")
-    certain = F.filter(spans, lambda s: s["kind"].isin(*CERTAIN_KINDS))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in CERTAIN_KINDS]
+    certain = _of_kinds(spans, *CERTAIN_KINDS)
+    counts = [F.size(_of_kinds(spans, k)).cast("long").alias(f"n_{k}") for k in CERTAIN_KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_joined(certain).cast("binary"), 256).alias("base_sha256"), _joined(spans).alias("spans")
     )
