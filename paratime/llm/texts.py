@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paratime.session import apply_recommended_conf, new_work_folder
 from paratime.sources.tables import read_table
@@ -38,6 +39,14 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", "text")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, also where ``use`` reads it in a lambda.
+
+    A column that a lambda refers to may be computed again for each element.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
