@@ -44,8 +44,9 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 @functools.lru_cache(maxsize=2)
-def _bytes_of_ids(ranks: bytes) -> dict[int, bytes]:
-    return {int(b): base64.b64decode(a) for a, b in map(bytes.split, ranks.splitlines())}
+def _bytes_of_ids(ranks: bytes) -> pa.Array:
+    table = {int(b): base64.b64decode(a) for a, b in map(bytes.split, ranks.splitlines())}
+    return pa.array([table.get(i) for i in range(max(table) + 1)], pa.binary())
 
 
 def piece_ends(text: str) -> list[int]:
@@ -80,7 +81,8 @@ def _encoder(ranks):
         flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
 
-    return encode
+    # Else a plan that uses the ids twice, as for decoding, may compute them twice.
+    return encode.asNondeterministic()
 
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", to: str = "token_ids",
@@ -138,9 +140,13 @@ def decode(rows: DataFrame, ranks: bytes, ids: str = "token_ids", to: str = "dec
 
     @F.arrow_udf("binary")
     def join(lists: pa.Array) -> pa.Array:
-        table = _bytes_of_ids(shared.value)
-        return pa.array([b"".join(map(table.__getitem__, x.values.to_pylist())) if x.is_valid else b""
-                         for x in lists], pa.binary())
+        # The bytes of all ids lie one after another; a row's bytes end where its ids do.
+        lists = lists.fill_null([]) if lists.null_count else lists
+        flat = _bytes_of_ids(shared.value).take(lists.flatten())
+        _, ends, data = flat.buffers()
+        sizes = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+        edges = np.frombuffer(ends, np.int32)[: len(flat) + 1][sizes] if len(flat) else np.zeros(len(sizes), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges.tobytes()), data])
 
     return rows.withColumn(to, join(ids))
 
