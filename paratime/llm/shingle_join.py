@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paratime.llm.components import components
@@ -135,7 +135,10 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     sets = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     entries = sets.select("id", "n", F.explode("listed").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1").select("shingle")
-    lists = stored(entries.join(shared, "shingle"), "shingle-lists")
+    # A text whose copies were edited shares more of its listed shingles than they
+    # share among themselves, so that number tells whom to compare a list with first.
+    reach = F.count("*").over(Window.partitionBy("id"))
+    lists = stored(entries.join(shared, "shingle").withColumn("reach", reach), "shingle-lists")
 
     fits = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
     overlap = F.ceil(F.lit(percent / (100 + percent)) * (F.col("n_a") + F.col("n_b")) - F.lit(1e-6))
@@ -145,10 +148,11 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
         labelled = lists.withColumn("component", F.col("id")) if found is None else (
             lists.join(found.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id")))
-        labelled = labelled.select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
+        rank = F.struct((-F.col("reach") if number == 0 else F.lit(0)).alias("reach"), F.xxhash64(F.lit(number), "a").alias("tie"))
+        labelled = labelled.select("shingle", "reach", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
         mixed = labelled.groupBy("shingle").agg(
             F.min("c_a").alias("low"), F.max("c_a").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(number), "a"), "a", "n_a", "c_a")).alias("hub")).where("low < high")
+            F.min(F.struct(rank.alias("rank"), "a", "n_a", "c_a")).alias("hub")).where("low < high")
         if number < HUB_ROUNDS:
             others = mixed.select("shingle", F.col("hub.a").alias("b"), F.col("hub.n_a").alias("n_b"), F.col("hub.c_a").alias("c_b"))
         else:
