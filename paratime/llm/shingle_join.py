@@ -133,31 +133,35 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     signed = stored(_signatures(docs, key, text, words, percent), "shingle-signatures")
     classes = signed.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first"))
     sets = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    entries = sets.select("id", "n", F.explode("listed").alias("shingle"))
+    entries = sets.select("id", "n", F.posexplode("listed").alias("at", "shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1").select("shingle")
     # A text whose copies were edited shares more of its listed shingles than they
     # share among themselves, so that number tells whom to compare a list with first.
     reach = F.count("*").over(Window.partitionBy("id"))
     lists = stored(entries.join(shared, "shingle").withColumn("reach", reach), "shingle-lists")
 
-    fits = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
     overlap = F.ceil(F.lit(percent / (100 + percent)) * (F.col("n_a") + F.col("n_b")) - F.lit(1e-6))
     least = F.least(F.lit(LEAST_SHARED), overlap)
+    # With both sizes known, fewer entries suffice: what comes later in a list doesn't count for this pair.
+    fits = (
+        (F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b"))
+        & (F.col("at_a") < F.col("n_a") - overlap + least) & (F.col("at_b") < F.col("n_b") - overlap + least)
+    )
     links, found = None, None
     for number in range(HUB_ROUNDS + 1):
         labelled = lists.withColumn("component", F.col("id")) if found is None else (
             lists.join(found.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id")))
         rank = F.struct((-F.col("reach") if number == 0 else F.lit(0)).alias("reach"), F.xxhash64(F.lit(number), "a").alias("tie"))
-        labelled = labelled.select("shingle", "reach", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
+        labelled = labelled.select("shingle", "reach", F.col("id").alias("a"), F.col("at").alias("at_a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
         mixed = labelled.groupBy("shingle").agg(
             F.min("c_a").alias("low"), F.max("c_a").alias("high"),
-            F.min(F.struct(rank.alias("rank"), "a", "n_a", "c_a")).alias("hub")).where("low < high")
+            F.min(F.struct(rank.alias("rank"), "a", "at_a", "n_a", "c_a")).alias("hub")).where("low < high")
         if number < HUB_ROUNDS:
-            others = mixed.select("shingle", F.col("hub.a").alias("b"), F.col("hub.n_a").alias("n_b"), F.col("hub.c_a").alias("c_b"))
+            others = mixed.select("shingle", F.col("hub.a").alias("b"), F.col("hub.at_a").alias("at_b"), F.col("hub.n_a").alias("n_b"), F.col("hub.c_a").alias("c_b"))
         else:
             labelled = stored(labelled.join(mixed.select("shingle"), "shingle"), "mixed-lists")
-            others = labelled.select("shingle", *[F.col(f"{c}_a").alias(f"{c}_b") for c in "nc"], F.col("a").alias("b"))
+            others = labelled.select("shingle", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("at", "n", "c")], F.col("a").alias("b"))
         apart = F.col("c_a") != F.col("c_b") if number < HUB_ROUNDS else F.col("c_a") < F.col("c_b")
         pairs = stored(_met(labelled.join(others, "shingle").where(apart & fits), least), "pairs")
         more = stored(_verified(pairs, docs, key, text, words, percent), "links")
