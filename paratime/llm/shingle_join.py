@@ -23,7 +23,7 @@ from paratime.llm.components import components
 from paratime.llm.texts import documents, gram_hashes, hash_words, slices, stored, text_job
 from paratime.operators.joins import broadcast_if_small
 
-LEAST_SHARED = 4
+LEAST_SHARED = 2
 HUB_ROUNDS = 2
 BROADCAST_IDS = 1_000_000
 # Shingle counts are kept by hash bucket, only to tell frequent shingles from rare ones.
