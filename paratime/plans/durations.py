@@ -186,7 +186,7 @@ def question_durations(spark: SparkSession, root: str) -> DataFrame:
 @survey_job
 def approx_question_medians(spark: SparkSession, root: str) -> DataFrame:
     """Per question: exact event count, sketch median and approximate interview count."""
-    return question_stats(_mapped(spark, root), approx_accuracy=10_000, rsd=0.01).select(
+    return question_stats(_mapped(spark, root), approx_accuracy=10_000, rsd=0.004).select(
         "section", "variable", "events", "interviews", "med"
     )
 

@@ -35,20 +35,22 @@ def version_diff(section_map_df: DataFrame) -> DataFrame:
     )
     versions = one.select("questionnaire_version").distinct()
     smallest = versions.agg(F.min("questionnaire_version")).first()[0]
-    after = one.withColumnRenamed("section", "section_after")
+    # A section may have no title, so presence is told by flags of its own.
+    after = one.withColumnRenamed("section", "section_after").withColumn("is_after", F.lit(True))
     before = one.select(
         (F.col("questionnaire_version") + 1).alias("questionnaire_version"),
         "variable",
         F.col("section").alias("section_before"),
+        F.lit(True).alias("is_before"),
     )
     both = after.join(before, ["questionnaire_version", "variable"], "full")
     both = both.join(versions, "questionnaire_version", "left_semi").where(
         F.col("questionnaire_version") > F.lit(smallest)
     )
     change = (
-        F.when(F.col("section_before").isNull(), F.lit("added"))
-        .when(F.col("section_after").isNull(), F.lit("dropped"))
-        .when(F.col("section_before") != F.col("section_after"), F.lit("moved"))
+        F.when(F.col("is_before").isNull(), F.lit("added"))
+        .when(F.col("is_after").isNull(), F.lit("dropped"))
+        .when(~F.col("section_before").eqNullSafe(F.col("section_after")), F.lit("moved"))
     )
     return (
         both.withColumn("change", change)
