@@ -78,11 +78,8 @@ class ReportRules:
         ).cast("int")
 
     def keep(self, label: Column) -> Column:
-        """Rows to keep: any keep rule matches; everything when there is none."""
-        keeps = self.of_kind(KEEP)
-        if not keeps:
-            return F.lit(True)
-        return any_of(r.matches(label) for r in keeps)
+        """Rows to keep: any keep rule matches."""
+        return any_of(r.matches(label) for r in self.of_kind(KEEP))
 
     def exclude(self, label: Column) -> Column:
         """Rows to drop: any exclude rule matches."""

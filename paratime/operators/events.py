@@ -57,19 +57,20 @@ def event_class(
     )
 
 
-def dedup_events(paradata: DataFrame) -> DataFrame:
+def dedup_events(paradata: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (interview__id, order) over all files, backups included.
 
     The kept copy is the one from the smallest file name not ending '.bak',
     else from the smallest name; all its columns come from that same copy.
     Grouping is on the event key, so groups are tiny and partial aggregation
-    removes most copies before the shuffle.
+    removes most copies before the shuffle. With ``columns``, only the event key
+    and these are read and returned.
     """
-    payload_cols = [c for c in RAW_COLUMNS if c not in ("interview__id", "order")]
+    payload_cols = columns or [c for c in RAW_COLUMNS if c not in ("interview__id", "order")]
     preference = F.struct(is_backup(F.col("export_file")), F.col("export_file"))
     grouped = paradata.groupBy("interview__id", "order").agg(
         F.min_by(F.struct(*payload_cols), preference).alias("_copy")
     )
     return grouped.select(
         "interview__id", "order", *[F.col(f"_copy.{c}").alias(c) for c in payload_cols]
-    ).select(*RAW_COLUMNS)
+    ).select(*[c for c in RAW_COLUMNS if c in ("interview__id", "order", *payload_cols)])

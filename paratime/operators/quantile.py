@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paratime.session import checkpoint_root
+from paratime.session import checkpoint_root, stored
 
 DEFAULT_EXACT_LIMIT = 2_000_000
 DEFAULT_ACCURACY = 10_000
@@ -189,7 +189,7 @@ def grouped_quantile(
     round (a rank is resolved when it falls on a pivot value, ties included),
     until its open interval holds at most ``exact_limit`` values, which are
     then sorted. Returns ``keys`` plus ``q``; groups without usable values are
-    absent. Null keys form their own groups. Cache ``df`` first: each round
+    absent. Null keys form their own groups. Store ``df`` first: each round
     reads it. The search state is checkpointed to the session's checkpoint
     folder each round.
     """
@@ -198,7 +198,7 @@ def grouped_quantile(
         F.col("x").isNotNull() & ~F.isnan("x")
     )
     sizes = vals.groupBy("_g").agg(F.count("x").alias("n"))
-    big = sizes.where(F.col("n") > F.lit(exact_limit)).persist(StorageLevel.MEMORY_AND_DISK)
+    big = stored(sizes.where(F.col("n") > F.lit(exact_limit)), "large-groups")
     small = (
         vals.join(F.broadcast(big.select("_g")), "_g", "left_anti")
         .groupBy("_g")

@@ -8,12 +8,12 @@ adds no skew; the second level runs over one row per unit and group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paratime.operators.gaps import MICROS_PER_MINUTE
 from paratime.operators.quantile import DEFAULT_EXACT_LIMIT, grouped_quantile
+from paratime.session import stored
 
 
 def minutes_sum(df: DataFrame) -> Column:
@@ -40,20 +40,20 @@ def agg_with_median(
     aggs: dict[str, Column],
     median_name: str = "med",
     exact_limit: int = DEFAULT_EXACT_LIMIT,
-    cache_input: bool = True,
+    store_input: bool = True,
 ) -> DataFrame:
     """``groupBy(keys).agg(...)`` plus the exact median of ``value`` per group.
 
-    ``df`` is cached (unless ``cache_input`` is false, for inputs that are
-    cheap to recompute, such as rows read from an already cached table) and
+    ``df`` is stored (unless ``store_input`` is false, for inputs that are
+    cheap to recompute, such as rows of a stored table) and
     its largest group measured. When that group holds at
     most ``exact_limit`` rows, one aggregation with Spark's exact ``median``
     does everything (its buffer is bounded by the measured size); beyond it,
     medians come from the bounded-memory grouped search and are joined back.
     Columns come out as ``keys``, then ``aggs`` in order, then the median.
     """
-    if cache_input:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if store_input:
+        df = stored(df, "grouped-values")
     largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
     named = [expr.alias(name) for name, expr in aggs.items()]
     if largest is None or largest <= exact_limit:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from paratime.plans.reports import (
 )
 from paratime.sources.report_config import load_rules
 from paratime.sources.tables import SurveyTables
-from paratime.session import survey_job
+from paratime.session import stored, survey_job
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -72,13 +71,7 @@ def per_person_section_totals(spark: SparkSession, root: str) -> DataFrame:
 def section_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Display rank, per report, of every label found in events or named by rules."""
     rules = _rules(spark, root)
-    sections = (
-        _events(spark, root)
-        .select("section")
-        .where(F.col("section").isNotNull())
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    sections = stored(_mapped(spark, root).select("section").distinct(), "sections")
     out = None
     for report in sorted(rules):
         rr = rules[report]
@@ -170,9 +163,9 @@ def question_stats(mapped: DataFrame, approx_accuracy: int | None = None, rsd: f
         "interviews": F.count_distinct("interview__id"),
         "mean": F.avg(x),
     }
-    # Answer events come from the cached gap table; a second event-level
-    # cache would cost more than reading them again.
-    return agg_with_median(mapped, keys, "elapsed_min", aggs, cache_input=False).select(
+    # Answer events come from the stored gap table; storing them once more
+    # would cost more than reading them again.
+    return agg_with_median(mapped, keys, "elapsed_min", aggs, store_input=False).select(
         *keys, "events", "interviews", "med", "mean"
     )
 
@@ -269,11 +262,11 @@ def median_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
     and its 95% percentile interval from a Poisson bootstrap over interviews
     (200 replicates, fixed seed, so reruns give the same interval)."""
     rules = _rules(spark, root).get(MODULE, ReportRules(MODULE))
-    totals = (
+    totals = stored(
         section_totals(_events(spark, root))
         .where(~rules.exclude(F.col("section")))
-        .select("interview__id", "section", "minutes")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .select("interview__id", "section", "minutes"),
+        "section-totals",
     )
     point = group_stats(totals, ["section"], stats=("med", "n_obs"))
     intervals = median_intervals(totals, ["section"], "interview__id", "minutes")

@@ -173,7 +173,7 @@ def interview_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 @survey_job
 def interviewer_daily_workload(spark: SparkSession, root: str) -> DataFrame:
     """Interviews touched, answers and events per interviewer and UTC day."""
-    d = dedup_events(SurveyTables(spark, root).paradata)
+    d = dedup_events(SurveyTables(spark, root).paradata, ["event", "responsible", "role", "timestamp_utc"])
     d = d.where((F.col("role") == 1) & F.col("responsible").isNotNull())
     return d.groupBy("responsible", F.to_date("timestamp_utc").alias("day")).agg(
         F.count_distinct("interview__id").alias("interviews"),

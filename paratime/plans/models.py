@@ -10,7 +10,6 @@ so reruns give the same model.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from paratime.operators.summary import agg_with_median
 from paratime.plans.durations import durations_per_interview, section_totals
 from paratime.plans.pipeline import enriched_from_root
-from paratime.session import survey_job
+from paratime.session import stored, survey_job
 from paratime.sources.tables import SurveyTables
 
 SEED = 20240101
@@ -98,7 +97,7 @@ def length_pipeline() -> Pipeline:
 
 def fit_and_predict(features: DataFrame) -> DataFrame:
     """Fit on the training side, predict minutes for every interview."""
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    features = stored(features, "length-features")
     model = length_pipeline().fit(features.where(F.col("split") == "train"))
     return model.transform(features).withColumn(
         "predicted_minutes", F.exp(F.col("_log_predicted"))
@@ -142,7 +141,7 @@ def interviewer_profiles(totals: DataFrame) -> DataFrame:
     ``minutes`` (one row per interview and section). Both medians are exact
     and skew-safe.
     """
-    totals = totals.where(F.col("minutes") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = stored(totals.where(F.col("minutes") > 0), "section-totals")
     overall = agg_with_median(totals, ["section"], "minutes", {}, median_name="_section_med")
     own = agg_with_median(
         totals,
@@ -162,7 +161,7 @@ def interviewer_profiles(totals: DataFrame) -> DataFrame:
 def profile_vectors(profiles: DataFrame) -> DataFrame:
     """One row per interviewer: ``features`` with a coordinate per section
     (0 where the interviewer has no interviews in it), ``sections`` covered."""
-    profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
+    profiles = stored(profiles, "profiles")
     names = profiles.select("section").distinct().limit(MAX_PROFILE_SECTIONS + 1).collect()
     if len(names) > MAX_PROFILE_SECTIONS:
         raise ValueError(f"more than {MAX_PROFILE_SECTIONS} sections to profile")
@@ -184,7 +183,7 @@ def cluster_profiles(
 ) -> tuple[DataFrame, list[list[float]]]:
     """k-means over the profile vectors: each row with ``cluster`` and
     ``distance`` (Euclidean, to its centre), plus the centres."""
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = stored(vectors, "profile-vectors")
     n = vectors.count()
     if n == 0:
         return vectors.withColumns(

@@ -4,17 +4,16 @@ Steps: take rows of the event files the default scan reads, drop passive
 events and time the rest, take the exact 0.99 quantile of all gaps as the
 outlier cutoff, keep gaps strictly between 0 and the cutoff, parse payloads,
 and attach each event's section from the questionnaire version named in its
-export path. The log is scanned and shuffled once: the windowed gaps, with
-the payload still unparsed, are cached by the cutoff pass and read again by
-the fact table, so payloads are parsed only for kept rows and each consumer
-computes just the columns it reads.
+export path. The windowed gaps, with the payload
+still unparsed, are stored once and read by the cutoff pass and the fact table,
+so payloads are parsed only for kept rows and each consumer reads just the
+columns it needs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paratime.operators.events import taken_events, with_payload
@@ -22,6 +21,7 @@ from paratime.operators.gaps import with_gaps
 from paratime.operators.quantile import DEFAULT_EXACT_LIMIT
 from paratime.operators.sections import attach_sections, with_version
 from paratime.operators.trim import keep_usable, trim_cutoff
+from paratime.session import stored
 from paratime.sources.questionnaire import lookup_map, section_map
 from paratime.sources.tables import SurveyTables
 
@@ -81,13 +81,12 @@ class Enriched:
 def build_enriched(
     paradata: DataFrame, questionnaires: DataFrame, exact_limit: int = DEFAULT_EXACT_LIMIT
 ) -> Enriched:
-    # The windowed gaps are kept (raw payload, not yet parsed) for the second
-    # pass: the cutoff pass fills the cache, and the fact table reads it
-    # instead of scanning and shuffling the log again.
+    # The windowed gaps are stored (raw payload, not yet parsed) for both passes:
+    # the cutoff and the fact table read them instead of timing the log again.
     # The version is read from the export path before the shuffle, so the
-    # long path string is neither shuffled nor cached.
+    # long path string is neither shuffled nor stored.
     taken = with_version(taken_events(paradata).select(*_TIMED_INPUT)).drop("export_file")
-    raw = with_gaps(taken).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = stored(with_gaps(taken), "event-gaps")
     n, cutoff = trim_cutoff(raw, exact_limit=exact_limit)
     gaps = with_payload(raw)
     kept = with_payload(keep_usable(raw, cutoff))

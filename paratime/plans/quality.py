@@ -10,13 +10,12 @@ largest absolute score is the interview's anomaly score.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paratime.operators.robust import OUTLIER_Z, with_robust_z
 from paratime.plans.pipeline import enriched_from_root
-from paratime.session import survey_job
+from paratime.session import stored, survey_job
 from paratime.sources.tables import SurveyTables
 
 # Kept gaps below this many seconds count as fast answers.
@@ -77,9 +76,12 @@ def anomaly_scores(features: DataFrame, peers: list[str] = PEER_KEYS) -> DataFra
     ``score`` is the largest absolute z-score; ``flagged`` marks scores above
     the usual outlier bound of 3.5.
     """
-    f = features.withColumns(
-        {"_log_minutes": F.log(F.col("minutes")), "_log_pace": F.log(F.col("pace"))}
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    f = stored(
+        features.withColumns(
+            {"_log_minutes": F.log(F.col("minutes")), "_log_pace": F.log(F.col("pace"))}
+        ),
+        "timing-features",
+    )
     f = with_robust_z(
         f, peers, {"_log_minutes": "z_minutes", "_log_pace": "z_pace", "fast_share": "z_fast"}
     )

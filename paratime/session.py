@@ -113,3 +113,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/paratime/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    This cuts the lineage: tasks lost later reread the files instead of
+    repeating the work, every reader sees the same rows, and a later run over
+    the same paths never meets rows cached by an earlier one.
+    """
+    folder = new_work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

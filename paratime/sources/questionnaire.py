@@ -9,11 +9,11 @@ in size; the number of documents may grow freely).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paratime.operators.joins import broadcast_if_small
+from paratime.session import stored
 
 DOC_KEYS = ["questionnaire_id", "questionnaire_version"]
 NODE_COLUMNS = DOC_KEYS + ["path", "depth", "type", "title", "variable", "section"]
@@ -137,6 +137,6 @@ def lookup_map(section_map_df: DataFrame, max_broadcast_rows: int = 2_000_000) -
     one = section_map_df.groupBy("questionnaire_version", "variable").agg(
         F.min("section").alias("section")
     )
-    # Materialise once: the size check and the join then read the same rows.
-    one = one.persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored once: the size check and the join then read the same rows.
+    one = stored(one, "section-map")
     return broadcast_if_small(one, max_broadcast_rows)

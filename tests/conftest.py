@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["paradata", "interviews", "interview_actions", "questionnaires", "report_config"]
+TABLES = ["paradata", "interviews", "interview_actions", "questionnaires", "report_config", "export_lines"]
 
 
 def data_dir() -> str:
