@@ -268,6 +268,8 @@ def median_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
         .select("interview__id", "section", "minutes"),
         "section-totals",
     )
+    # Each total is resampled hundreds of times, so even a small table is spread out.
+    totals = totals.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "interview__id")
     point = group_stats(totals, ["section"], stats=("med", "n_obs"))
     intervals = median_intervals(totals, ["section"], "interview__id", "minutes")
     out = point.join(intervals, "section", "left").withColumn(
