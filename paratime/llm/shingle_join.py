@@ -14,9 +14,11 @@ that leaves in different components are compared with one another.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paratime.llm.components import components
@@ -70,25 +72,27 @@ def _frequencies(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """By text: size and digest of its set, and the shingles whose lists it enters."""
+    """By text: size and digest of its set, how common its shingles are, and those whose lists it enters."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text, words))
 
-    @F.arrow_udf("struct<n:bigint,digest:binary,listed:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,digest:binary,common:double,listed:array<bigint>>")
     def sign(texts: pa.Array) -> pa.Array:
-        sizes, digests, listed = [], [], []
+        sizes, digests, common, listed = [], [], [], []
         for part in slices(texts):
             for s in shingle_sets(part, words):
                 sizes.append(len(s))
                 again = (s ^ (s >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
                 digests.append(np.array([s.sum(), again.sum()], np.uint64).tobytes() if len(s) else b"")
                 take = len(s) - -(-percent * len(s) // 100) + LEAST_SHARED
-                order = np.lexsort((s, shared.value[(s % np.uint64(COUNTERS)).astype(np.int64)]))
+                counts = shared.value[(s % np.uint64(COUNTERS)).astype(np.int64)]
+                common.append(float(np.log(counts).mean()) if len(s) else 0.0)
+                order = np.lexsort((s, counts))
                 listed.append(s[order[:take]].view(np.int64))
         offsets = np.cumsum([0, *map(len, listed)])
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(common, pa.float64()),
              pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *listed])))],
-            ["n", "digest", "listed"])
+            ["n", "digest", "common", "listed"])
 
     return docs.select(F.col(key).alias("id"), sign(text).alias("s")).select("id", "s.*")
 
@@ -133,12 +137,9 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     signed = stored(_signatures(docs, key, text, words, percent), "shingle-signatures")
     classes = signed.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first"))
     sets = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    entries = sets.select("id", "n", F.posexplode("listed").alias("at", "shingle"))
+    entries = sets.select("id", "n", "common", F.posexplode("listed").alias("at", "shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1").select("shingle")
-    # A text whose copies were edited shares more of its listed shingles than they
-    # share among themselves, so that number tells whom to compare a list with first.
-    reach = F.count("*").over(Window.partitionBy("id"))
-    lists = stored(entries.join(shared, "shingle").withColumn("reach", reach), "shingle-lists")
+    lists = stored(entries.join(shared, "shingle"), "shingle-lists")
 
     overlap = F.ceil(F.lit(percent / (100 + percent)) * (F.col("n_a") + F.col("n_b")) - F.lit(1e-6))
     least = F.least(F.lit(LEAST_SHARED), overlap)
@@ -152,18 +153,22 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
         labelled = lists.withColumn("component", F.col("id")) if found is None else (
             lists.join(found.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id")))
-        rank = F.struct((-F.col("reach") if number == 0 else F.lit(0)).alias("reach"), F.xxhash64(F.lit(number), "a").alias("tie"))
-        labelled = labelled.select("shingle", "reach", F.col("id").alias("a"), F.col("at").alias("at_a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-        mixed = labelled.groupBy("shingle").agg(
+        # Each edit of a copy brings in rare shingles. So the text that most others were
+        # copied from has the most common ones, and the sets of a list with about its
+        # size are compared with it. Sizes are divided elsewhere in each round.
+        band = F.floor(F.log("n") / (math.log(100 / percent) or 1.0) + number / HUB_ROUNDS) if number < HUB_ROUNDS else F.lit(0)
+        rank = F.struct((-F.col("common")).alias("rare"), F.xxhash64(F.lit(number), "a").alias("tie"))
+        labelled = labelled.select("shingle", band.alias("band"), "common", F.col("id").alias("a"), F.col("at").alias("at_a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
+        mixed = labelled.groupBy("shingle", "band").agg(
             F.min("c_a").alias("low"), F.max("c_a").alias("high"),
             F.min(F.struct(rank.alias("rank"), "a", "at_a", "n_a", "c_a")).alias("hub")).where("low < high")
         if number < HUB_ROUNDS:
-            others = mixed.select("shingle", F.col("hub.a").alias("b"), F.col("hub.at_a").alias("at_b"), F.col("hub.n_a").alias("n_b"), F.col("hub.c_a").alias("c_b"))
+            others = mixed.select("shingle", "band", F.col("hub.a").alias("b"), F.col("hub.at_a").alias("at_b"), F.col("hub.n_a").alias("n_b"), F.col("hub.c_a").alias("c_b"))
         else:
             labelled = stored(labelled.join(mixed.select("shingle"), "shingle"), "mixed-lists")
-            others = labelled.select("shingle", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("at", "n", "c")], F.col("a").alias("b"))
+            others = labelled.select("shingle", "band", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("at", "n", "c")], F.col("a").alias("b"))
         apart = F.col("c_a") != F.col("c_b") if number < HUB_ROUNDS else F.col("c_a") < F.col("c_b")
-        pairs = stored(_met(labelled.join(others, "shingle").where(apart & fits), least), "pairs")
+        pairs = stored(_met(labelled.join(others, ["shingle", "band"]).where(apart & fits), least), "pairs")
         more = stored(_verified(pairs, docs, key, text, words, percent), "links")
         links = more if links is None else links.unionByName(more)
         found = stored(components(links), "components")
