@@ -1,117 +1,109 @@
-"""Poisson bootstrap of grouped medians.
-
-Resampling ``n`` units with replacement gives each unit a multiplicity that
-is Binomial(n, 1/n), which for large ``n`` is Poisson(1). Drawing the
-multiplicities independently per unit and replicate (the Poisson bootstrap)
-needs neither ``n`` nor any coordination between tasks: a multiplicity is a
-fixed function of a hash of (seed, unit, replicate), so replicates are
-reproducible whatever the partitioning, and a retried task draws the same
-values. One unit keeps the same multiplicity in every group of a replicate,
-so all groups are resampled from the same drawn interviews.
-
-A replicate's median is the ordinary median of the values repeated by their
-multiplicities, so replicate medians come from the bounded-memory grouped
-quantile: no group, however hot, is sorted in one task. The interval ends
-are type-7 quantiles over the replicate medians of each group, which are at
-most ``replicates`` values.
+"""Bootstrap of grouped medians without copying rows.
+
+The median of a resample is an order statistic of the group at a random rank:
+drawing ``n`` rows with replacement is drawing ``n`` uniform positions, and the
+middle one of those follows a beta distribution. So each replicate draws only
+the rank (for even ``n`` the two ranks) that its median has among the group's
+sorted values, and all ranks of all groups are looked up in one exact pass. The
+cost grows with the rows plus the replicates, not with their product.
+
+Draws depend on the seed, the group's keys and its size alone, so reruns and
+repeated tasks agree.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paratime.operators.quantile import DEFAULT_EXACT_LIMIT, grouped_quantile
+from paratime.operators.joins import broadcast_if_small
+from paratime.session import stored
 
 DEFAULT_REPLICATES = 200
 DEFAULT_LEVEL = 0.95
 DEFAULT_SEED = 20240101
-# Multiplicities above this have probability below 1e-12 under Poisson(1).
-MAX_MULTIPLICITY = 15
-
-_MANTISSA = (1 << 53) - 1
-
+BROADCAST_PARTS = 100_000
 
-def poisson_one_cdf(max_k: int = MAX_MULTIPLICITY) -> list[float]:
-    """P(K <= k) for K ~ Poisson(1), k = 0 .. max_k - 1."""
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(max_k):
-        total += term
-        out.append(total)
-        term /= k + 1
-    return out
 
+def median_ranks(n: int, replicates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Zero-based ranks, among ``n`` sorted values, of the two middle values of
+    each resample (the same rank twice when ``n`` is odd)."""
+    rng = np.random.default_rng(seed)
+    k = (n + 1) // 2
+    low = rng.beta(k, n - k + 1, replicates)
+    # The next greater position is the smallest of the n - k positions above.
+    high = low if n % 2 else low + (1 - low) * rng.beta(1, n - k, replicates)
+    return tuple(np.minimum(n - 1, (n * u).astype(np.int64)) for u in (low, high))
 
-def hash_uniform(seed: int, *cols: Column) -> Column:
-    """A uniform double in [0, 1) from a 64-bit hash of the columns and seed."""
-    h = F.xxhash64(F.lit(seed), *cols)
-    return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / F.lit(float(1 << 53))
 
+def _draws(replicates: int):
+    @F.arrow_udf("struct<low:array<bigint>,high:array<bigint>>")
+    def draw(sizes: pa.Array, seeds: pa.Array) -> pa.Array:
+        pairs = [median_ranks(n, replicates, s % (1 << 64)) for n, s in zip(sizes.to_pylist(), seeds.to_pylist())]
+        ranks = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays([pa.array([p[i] for p in pairs], ranks) for i in (0, 1)], ["low", "high"])
 
-def poisson_one(u: Column, max_k: int = MAX_MULTIPLICITY) -> Column:
-    """Inverse Poisson(1) distribution function applied to a uniform ``u``."""
-    cdf = poisson_one_cdf(max_k)
-    expr = F.when(u < F.lit(cdf[0]), F.lit(0))
-    for k, p in enumerate(cdf[1:], start=1):
-        expr = expr.when(u < F.lit(p), F.lit(k))
-    return expr.otherwise(F.lit(max_k))
-
-
-def replicate_weights(
-    df: DataFrame,
-    unit: str,
-    replicates: int = DEFAULT_REPLICATES,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Each row once per replicate in which its unit is drawn, with ``weight`` >= 1.
-
-    Adds ``replicate`` (0 .. replicates - 1) and ``weight`` (the unit's
-    multiplicity). Rows with a null unit are one unit of their own.
-    """
-    rep = df.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    u = hash_uniform(seed, F.col(unit), F.col("replicate"))
-    return rep.withColumn("weight", poisson_one(u)).where(F.col("weight") > 0)
+    return draw
 
 
 def replicate_medians(
     df: DataFrame,
     keys: list[str],
-    unit: str,
     value: str,
     replicates: int = DEFAULT_REPLICATES,
     seed: int = DEFAULT_SEED,
-    exact_limit: int = DEFAULT_EXACT_LIMIT,
 ) -> DataFrame:
-    """``keys``, ``replicate`` and ``med``: the median of each resample of each group."""
-    weighted = replicate_weights(df.select(*keys, unit, value), unit, replicates, seed)
-    repeated = weighted.select(
-        *keys, "replicate", F.explode(F.array_repeat(F.col(value), F.col("weight"))).alias(value)
+    """``keys``, ``replicate`` and ``med``: the median of each resample of each group.
+
+    Null and NaN values are ignored; groups without other values are left out.
+    """
+    named = df.withColumn("_g", F.struct(*keys))
+    counts = named.select("_g", F.col(value).cast("double").alias("x")).where("x IS NOT NULL AND NOT isnan(x)").groupBy("_g", "x").agg(
+        F.count(F.lit(1)).alias("n"))
+    # Sorted over all partitions: each holds one range of values of a group, so
+    # a large group is spread over many of them.
+    ranged = stored(counts.repartitionByRange("_g", "x").withColumn("part", F.spark_partition_id()), "value-counts")
+    in_group = Window.partitionBy("_g").orderBy("part")
+    parts = ranged.groupBy("_g", "part").agg(F.sum("n").alias("rows")).withColumn(
+        "before", F.sum("rows").over(in_group) - F.col("rows"))
+    sizes = parts.groupBy("_g").agg(F.sum("rows").alias("size"))
+    draws = stored(sizes.select("_g", _draws(replicates)("size", F.xxhash64(F.lit(seed), "_g")).alias("ranks")), "median-ranks")
+
+    def between(ranks, start, rows):
+        return F.filter(ranks, lambda r: (r >= start) & (r < start + rows))
+
+    wanted = draws.select("_g", F.array_union("ranks.low", "ranks.high").alias("all"))
+    hit = parts.join(wanted, "_g").select("_g", "part", "before", between(F.col("all"), F.col("before"), F.col("rows")).alias("hits"))
+    hit = stored(hit.where(F.size("hits") > 0), "wanted-ranks")
+    start = F.col("before") + F.sum("n").over(Window.partitionBy("_g", "part").orderBy("x")) - F.col("n")
+    found = (
+        ranged.join(broadcast_if_small(hit, BROADCAST_PARTS), ["_g", "part"])
+        .withColumn("start", start)
+        .select("_g", "x", F.explode(between(F.col("hits"), F.col("start"), F.col("n"))).alias("rank"))
+        # At most two ranks for each replicate.
+        .groupBy("_g").agg(F.map_from_entries(F.collect_list(F.struct("rank", "x"))).alias("value_at"))
+    )
+    return (
+        draws.join(found, "_g")
+        .select("_g", "value_at", F.posexplode(F.arrays_zip("ranks.low", "ranks.high")).alias("replicate", "rank"))
+        .select("_g.*", "replicate", ((F.col("value_at")[F.col("rank.low")] + F.col("value_at")[F.col("rank.high")]) / 2).alias("med"))
     )
-    return grouped_quantile(
-        repeated, [*keys, "replicate"], value, 0.5, exact_limit=exact_limit
-    ).withColumnRenamed("q", "med")
 
 
 def median_intervals(
     df: DataFrame,
     keys: list[str],
-    unit: str,
     value: str,
     replicates: int = DEFAULT_REPLICATES,
     level: float = DEFAULT_LEVEL,
     seed: int = DEFAULT_SEED,
-    exact_limit: int = DEFAULT_EXACT_LIMIT,
 ) -> DataFrame:
-    """Percentile bootstrap interval of each group's median.
-
-    Returns ``keys``, ``ci_low``, ``ci_high`` and ``replicates`` (the number
-    of replicates in which the group drew at least one unit).
-    """
+    """Percentile bootstrap interval of each group's median: ``keys``,
+    ``ci_low``, ``ci_high`` and ``replicates`` (how many were drawn)."""
     alpha = (1.0 - level) / 2.0
-    meds = replicate_medians(df, keys, unit, value, replicates, seed, exact_limit)
-    return meds.groupBy(*keys).agg(
+    return replicate_medians(df, keys, value, replicates, seed).groupBy(*keys).agg(
         F.percentile("med", F.lit(alpha)).alias("ci_low"),
         F.percentile("med", F.lit(1.0 - alpha)).alias("ci_high"),
         F.count(F.lit(1)).alias("replicates"),

@@ -259,19 +259,17 @@ def approx_module_durations(spark: SparkSession, root: str) -> DataFrame:
 @survey_job
 def median_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Per section of the module report: the exact median of interview minutes
-    and its 95% percentile interval from a Poisson bootstrap over interviews
+    and its 95% percentile interval from a bootstrap over interviews
     (200 replicates, fixed seed, so reruns give the same interval)."""
     rules = _rules(spark, root).get(MODULE, ReportRules(MODULE))
     totals = stored(
         section_totals(_events(spark, root))
         .where(~rules.exclude(F.col("section")))
-        .select("interview__id", "section", "minutes"),
+        .select("section", "minutes"),
         "section-totals",
     )
-    # Each total is resampled hundreds of times, so even a small table is spread out.
-    totals = totals.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "interview__id")
     point = group_stats(totals, ["section"], stats=("med", "n_obs"))
-    intervals = median_intervals(totals, ["section"], "interview__id", "minutes")
+    intervals = median_intervals(totals, ["section"], "minutes")
     out = point.join(intervals, "section", "left").withColumn(
         "rank", rules.rank(F.col("section"))
     )

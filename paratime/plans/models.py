@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,9 +127,6 @@ def interview_length_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEFAULT_CLUSTERS = 4
-# Profiles have one coordinate per section; a questionnaire's section count is
-# a design fact, checked before the sections are pivoted into columns.
-MAX_PROFILE_SECTIONS = 2_000
 PROFILE_COLUMNS = ["responsible", "interviews", "sections", "cluster", "distance"]
 
 
@@ -162,20 +159,16 @@ def profile_vectors(profiles: DataFrame) -> DataFrame:
     """One row per interviewer: ``features`` with a coordinate per section
     (0 where the interviewer has no interviews in it), ``sections`` covered."""
     profiles = stored(profiles, "profiles")
-    names = profiles.select("section").distinct().limit(MAX_PROFILE_SECTIONS + 1).collect()
-    if len(names) > MAX_PROFILE_SECTIONS:
-        raise ValueError(f"more than {MAX_PROFILE_SECTIONS} sections to profile")
-    sections = sorted(r["section"] for r in names)
-    wide = profiles.groupBy("responsible").pivot("section", sections).agg(F.first("log_ratio"))
-    # Pivoted columns come in the order of ``sections``; rename them by position.
-    cols = [f"_s{i}" for i in range(len(sections))]
-    wide = wide.toDF("responsible", *cols).select(
-        "responsible", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols]
+    # Section titles come from the questionnaires, so they don't grow with the interviews.
+    sections = sorted(r["section"] for r in profiles.select("section").distinct().collect())
+    ratios = profiles.groupBy("responsible").agg(
+        F.map_from_entries(F.collect_list(F.struct("section", "log_ratio"))).alias("ratio"),
+        F.count(F.lit(1)).alias("sections"),
+    )
+    coordinates = F.transform(F.lit(sections).cast("array<string>"), lambda s: F.coalesce(F.col("ratio")[s], F.lit(0.0)))
+    return ratios.select(
+        "responsible", array_to_vector(coordinates).alias("features"), "sections"
     )
-    covered = profiles.groupBy("responsible").agg(F.count(F.lit(1)).alias("sections"))
-    return VectorAssembler(inputCols=cols, outputCol="features").transform(wide).select(
-        "responsible", "features"
-    ).join(covered, "responsible")
 
 
 def cluster_profiles(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -288,61 +289,48 @@ def _type7(values, p):
     return xs[k] if k + 1 >= len(xs) or h == 0 else (1 - h) * xs[k] + h * xs[k + 1]
 
 
-@pytest.mark.parametrize("exact_limit", [3, 2_000_000])
-def test_bootstrap_median_intervals_match_brute_force(spark, exact_limit):
-    """Replicate medians and interval ends equal a Python resample using the
-    same drawn multiplicities; the bounded search path gives the same result.
-    The interview totals are made up for the test."""
-    from paratime.operators.bootstrap import median_intervals, replicate_medians, replicate_weights
+def test_bootstrap_medians_are_the_values_at_their_ranks(spark):
+    """Replicate medians and interval ends equal a lookup in the sorted values,
+    however they are partitioned. The interview totals are made up for the test."""
+    from paratime.operators.bootstrap import median_intervals, median_ranks, replicate_medians
 
     rng = random.Random(11)
-    rows = [(f"i{i}", "big", float(rng.randrange(1, 40))) for i in range(60)]
-    rows += [(f"i{i}", "small", rng.random()) for i in range(5)]
-    rows += [("i0", "single", 2.5), (None, "big", 7.0), ("i1", "tied", 1.0), ("i2", "tied", 1.0)]
-    df = spark.createDataFrame(rows, "interview__id string, section string, minutes double")
-    reps = 25
-    weights = replicate_weights(df, "interview__id", reps, seed=5).collect()
-    draws = {}
-    for w in weights:
-        draws.setdefault((w["section"], w["replicate"]), []).extend([w["minutes"]] * w["weight"])
-    want_meds = {k: _type7(v, 0.5) for k, v in draws.items()}
-    got_meds = {
-        (r["section"], r["replicate"]): r["med"]
-        for r in replicate_medians(
-            df, ["section"], "interview__id", "minutes", reps, seed=5, exact_limit=exact_limit
-        ).collect()
-    }
-    assert set(got_meds) == set(want_meds)
-    for k, v in want_meds.items():
-        assert got_meds[k] == pytest.approx(v, rel=1e-12)
-    got = {
-        r["section"]: r
-        for r in median_intervals(
-            df, ["section"], "interview__id", "minutes", reps, 0.9, seed=5, exact_limit=exact_limit
-        ).collect()
-    }
-    for section in {s for s, _ in want_meds}:
-        meds = [v for (s, _), v in want_meds.items() if s == section]
-        assert got[section]["replicates"] == len(meds)
-        assert got[section]["ci_low"] == pytest.approx(_type7(meds, 0.05), rel=1e-12)
-        assert got[section]["ci_high"] == pytest.approx(_type7(meds, 0.95), rel=1e-12)
-
-
-def test_bootstrap_draws_are_poisson_one_and_repeatable(spark):
-    from paratime.operators.bootstrap import replicate_weights
-
-    df = spark.range(4000).select(F.col("id").cast("string").alias("unit"), F.lit(1.0).alias("x"))
-    a = replicate_weights(df, "unit", 5, seed=3)
-    stats = a.agg(F.sum("weight").alias("s"), F.count(F.lit(1)).alias("n")).first()
-    total = 4000 * 5
-    # Mean multiplicity 1 and P(K = 0) = exp(-1), within five standard errors.
-    assert abs(stats["s"] / total - 1.0) < 5 * math.sqrt(1.0 / total)
-    p0 = 1 - stats["n"] / total
-    assert abs(p0 - math.exp(-1)) < 5 * math.sqrt(p0 * (1 - p0) / total)
-    b = replicate_weights(df.repartition(7), "unit", 5, seed=3)
-    assert sorted(a.collect()) == sorted(b.collect())
-    c = replicate_weights(df, "unit", 5, seed=4)
-    assert sorted(a.collect()) != sorted(c.collect())
+    rows = [("big", float(rng.randrange(1, 40))) for _ in range(3000)] + [("small", rng.random()) for _ in range(6)]
+    rows += [("single", 2.5), (None, 7.0), (None, 8.0), ("tied", 1.0), ("tied", 1.0), ("big", None), ("big", math.nan), ("none", None)]
+    df = spark.createDataFrame(rows, "section string, minutes double")
+    values = {}
+    for section, x in rows:
+        if x is not None and not math.isnan(x):
+            values.setdefault(section, []).append(x)
+    hashed = df.select("section", F.xxhash64(F.lit(5), F.struct("section")).alias("h")).distinct().collect()
+    seeds = {r["section"]: r["h"] % (1 << 64) for r in hashed}
+    want = {}
+    for section, xs in values.items():
+        xs.sort()
+        for i, (a, b) in enumerate(zip(*median_ranks(len(xs), 25, seeds[section]))):
+            want[section, i] = (xs[a] + xs[b]) / 2
+    for frame in (df, df.repartition(7)):
+        got = replicate_medians(frame, ["section"], "minutes", 25, seed=5).collect()
+        assert {(r["section"], r["replicate"]): r["med"] for r in got} == want
+        assert len(got) == len(want)
+    for r in median_intervals(df.where("section IS NOT NULL"), ["section"], "minutes", 25, 0.9, seed=5).collect():
+        meds = [v for (s, _), v in want.items() if s == r["section"]]
+        assert r["replicates"] == 25
+        assert r["ci_low"] == pytest.approx(_type7(meds, 0.05), rel=1e-12)
+        assert r["ci_high"] == pytest.approx(_type7(meds, 0.95), rel=1e-12)
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 6, 41])
+def test_bootstrap_median_ranks_follow_real_resamples(n):
+    """The drawn ranks are distributed like the middle ranks of resamples with replacement."""
+    from paratime.operators.bootstrap import median_ranks
+
+    draws = 40_000
+    resamples = np.sort(np.random.default_rng(1).integers(0, n, (draws, n)), axis=1)
+    want = resamples[:, (n - 1) // 2] + resamples[:, n // 2]
+    got = sum(median_ranks(n, draws, 7))
+    shares = [np.bincount(x, minlength=2 * n) / draws for x in (want, got)]
+    assert np.abs(shares[0] - shares[1]).max() < 5 * math.sqrt(0.5 / draws)
 
 
 def _modified_z(values, x):
