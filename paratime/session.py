@@ -38,6 +38,8 @@ SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
 PARQUET_EXPANSION = 2
 MAX_SHUFFLE_PARTITIONS = 200_000
 SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
+# Holds the count set here, which tells it from one that the user set.
+SIZED_CONF = "spark.paratime.sizedShufflePartitions"
 EVENT_TABLE = "paradata.parquet"
 
 
@@ -52,12 +54,14 @@ def size_shuffle_partitions(spark: SparkSession, root: str) -> None:
     """On a cluster session left at Spark's default of 200 shuffle partitions,
     size them from the event log's file bytes (read as file metadata only).
 
-    A count the user set, or a local session, is left as it is.
+    A count the user set, or a local session, is left as it is. A count set
+    here for one log is replaced when a job reads another.
     """
     sc = spark.sparkContext
     if sc.master.startswith("local"):
         return
-    if spark.conf.get("spark.sql.shuffle.partitions") != SPARK_DEFAULT_SHUFFLE_PARTITIONS:
+    own = (SPARK_DEFAULT_SHUFFLE_PARTITIONS, spark.conf.get(SIZED_CONF, None))
+    if spark.conf.get("spark.sql.shuffle.partitions") not in own:
         return
     try:
         files = (
@@ -68,7 +72,9 @@ def size_shuffle_partitions(spark: SparkSession, root: str) -> None:
         total = files.agg(F.sum("length")).first()[0] or 0
     except AnalysisException:
         return
-    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(total, sc.defaultParallelism)))
+    wanted = str(shuffle_partitions_for(total, sc.defaultParallelism))
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    spark.conf.set(SIZED_CONF, wanted)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SHUFFLE_PARTITION_BYTES))
 
 

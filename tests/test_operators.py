@@ -386,3 +386,24 @@ def test_session_sizing_leaves_local_sessions_alone(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     size_shuffle_partitions(spark, sf_dir("sf0.001"))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_session_sizing_follows_the_log_but_not_a_user_setting(spark, monkeypatch):
+    from paratime import session
+
+    width = "spark.sql.shuffle.partitions"
+    touched = [width, session.SIZED_CONF, "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {key: spark.conf.get(key, None) for key in touched}
+    monkeypatch.setattr(spark.sparkContext, "master", "cluster")
+    try:
+        spark.conf.set(width, session.SPARK_DEFAULT_SHUFFLE_PARTITIONS)
+        for wanted in (300, 5000):
+            monkeypatch.setattr(session, "shuffle_partitions_for", lambda *_: wanted)
+            session.size_shuffle_partitions(spark, sf_dir("sf0.001"))
+            assert spark.conf.get(width) == str(wanted)
+        spark.conf.set(width, "77")
+        session.size_shuffle_partitions(spark, sf_dir("sf0.001"))
+        assert spark.conf.get(width) == "77"
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
