@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, by content-defined chunks of lines.
 
-A hash rolling over the hashes of neighbouring lines decides where a chunk of
-lines begins, so equal passages are cut alike wherever they stand in a text.
-Chunks that occur more than once in all documents are compared byte for byte
-with their first occurrence and removed everywhere else.
+A passage is a run of whole lines with PASSAGE_WORDS words or more. From each
+line a chunk reaches down, and from each line one reaches up, just as far as it
+takes to hold so many words. A chunk's limits thus depend on its own lines
+alone, and every repeated passage, whatever surrounds it, is covered by chunks
+that repeat as a whole. They are told apart by 128 bits of hash.
 """
 
 from __future__ import annotations
@@ -13,72 +14,65 @@ from pyspark.sql import functions as F
 
 from paratime.llm.texts import documents, let, stored, text_job
 
-LINES_PER_CHUNK = 4  # on average
-# A line of so many words is a chunk by itself, so that one-line passages are found too.
-LONG_LINE_WORDS = 50
+PASSAGE_WORDS = 50
 
 
-def _mark(line: Column) -> Column:
-    """A line's hash, or null for a long line."""
-    words = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    return F.when(words < LONG_LINE_WORDS, F.xxhash64(line))
-
-
-def _begins(marks: Column) -> Column:
-    """Numbers of the lines that begin a chunk, from the marks of all lines."""
-    return F.filter(
-        F.sequence(F.lit(0), F.size(marks) - 1),
-        lambda i: (i == 0) | F.get(marks, i).isNull() | F.get(marks, i - 1).isNull()
-        | (F.pmod(F.xxhash64(F.get(marks, i - 2), F.get(marks, i - 1)), F.lit(LINES_PER_CHUNK)) == 0),
-    )
+def _limits(line_of: Column) -> Column:
+    """First and last line of each chunk as one long, given the line number of every word."""
+    last = PASSAGE_WORDS - 1
+    starts_or_ends_a_line = lambda w: (
+        ~F.get(line_of, w).eqNullSafe(F.get(line_of, w - 1)) | ~F.get(line_of, w + last).eqNullSafe(F.get(line_of, w + last + 1)))
+    chunks = F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(line_of) - PASSAGE_WORDS), starts_or_ends_a_line),
+        lambda w: F.shiftleft(F.get(line_of, w).cast("long"), 32) + F.get(line_of, w + last))
+    return F.when(F.size(line_of) >= PASSAGE_WORDS, F.array_distinct(chunks))
 
 
 def chunks_of(text: Column) -> Column:
-    """The chunks of a text, in order, each as one string of whole lines."""
+    """The chunks of a text: numbers of their first and last line, and two hashes of their lines."""
 
-    def cut(lines: Column, starts: Column) -> Column:
-        return F.transform(starts, lambda at, k: F.array_join(
-            F.slice(lines, at + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - at), "\n"))
+    def hashed(lines: Column, limits: Column) -> Column:
+        first, last = F.shiftright(limits, 32).cast("int"), limits.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+        return let(F.slice(lines, first + 1, last - first + 1), lambda own: F.struct(
+            first.alias("first"), last.alias("last"), F.xxhash64(own).alias("hash"), F.xxhash64(F.lit(1), own).alias("hash2")))
 
-    return let(F.split(text, "\n"), lambda lines: let(
-        let(F.transform(lines, _mark), _begins), lambda starts: cut(lines, starts)))
+    # No line needs to count for more words than make a passage.
+    words = lambda line: F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(PASSAGE_WORDS))
+    return let(F.split(text, "\n"), lambda lines: F.transform(
+        let(F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, words(line)))), _limits),
+        lambda limits: hashed(lines, limits)))
 
 
-def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Chunks that have an earlier equal, as rows of the text's key and an array of chunk numbers.
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Lines of passages that have an earlier equal, as rows of the text's key and a sorted array of line numbers.
 
-    Earlier is by key, then by position. Only chunks of several lines with
-    text in them, or of one long line, count.
+    Earlier is by key, then by position. A passage that overlaps its first
+    occurrence is no repeat of it.
     """
-    body = F.trim("chunk")
-    counts = F.contains(body, F.lit("\n")) | (F.length(body) - F.length(F.replace(body, F.lit(" "))) >= LONG_LINE_WORDS - 1)
-    chunks = (
-        docs.select(F.col(key).alias("id"), F.posexplode(chunks_of(F.col(text))).alias("at", "chunk"))
-        .where(counts).withColumn("hash", F.xxhash64("chunk"))
-    )
-    # Only hashes and places are grouped here; texts move only for hashes that repeat.
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first")).where("n > 1")
-    shared = stored(chunks.join(repeated.select("hash", "first"), "hash"), "repeated-chunks")
-    is_first = F.struct("id", "at") == F.col("first")
-    firsts = shared.where(is_first).groupBy("hash").agg(F.min("chunk").alias("original"))
-    copies = shared.where(~is_first).join(firsts, "hash").where(F.col("chunk") == F.col("original"))
-    return copies.groupBy("id").agg(F.collect_set("at").alias("repeated")).withColumnRenamed("id", key)
+    chunks = stored(docs.select(F.col(key).alias("id"), F.inline(chunks_of(F.col(text)))), "line-chunks")
+    repeated = chunks.groupBy("hash", "hash2").agg(F.count("*").alias("n"), F.min(F.struct("id", "first")).alias("original")).where("n > 1")
+    copies = chunks.join(repeated, ["hash", "hash2"]).where(
+        ~F.col("id").eqNullSafe(F.col("original.id")) | (F.col("first") > F.col("original.first") + F.col("last") - F.col("first")))
+    numbers = F.flatten(F.collect_list(F.sequence("first", "last")))
+    return copies.groupBy("id").agg(F.sort_array(F.array_distinct(numbers)).alias("repeated")).withColumnRenamed("id", key)
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", to: str = "removed_chunks") -> DataFrame:
-    """Take repeated chunks out of the texts and add how many each row lost.
+    """Take repeated passages out of the texts and add how many pieces each row lost.
 
-    The first occurrence of a chunk stays. A text that loses everything is
+    The first occurrence of a passage stays. A text that loses everything is
     empty. Null texts stay null, rows without a key stay as they are, and rows
     that share a key count as one document.
     """
-    found = repeated_chunks(docs, key, text).withColumnRenamed(key, "_key")
+    found = repeated_lines(docs, key, text).withColumnRenamed(key, "_key")
     gone = F.coalesce(F.col("repeated"), F.array().cast("array<int>"))
-    kept = let(gone, lambda numbers: F.filter(chunks_of(F.col(text)), lambda chunk, k: ~F.array_contains(numbers, k)))
+    kept = let(F.split(text, "\n"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)))
+    pieces = F.size(F.filter(gone, lambda i, k: ~F.get(gone, k - 1).eqNullSafe(i - 1)))
     joined = docs.join(found, docs[key] == found["_key"], "left")
     return (
         joined.withColumn(text, F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col(text)))
-        .withColumn(to, F.size(gone))
+        .withColumn(to, pieces)
         .drop("_key", "repeated")
     )
 

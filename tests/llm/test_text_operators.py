@@ -213,6 +213,25 @@ def test_repeated_passages_go_but_the_first(spark, odd, empty):
     assert line_chunks.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(13)
+    line = lambda n: " ".join(words(rng, n))
+    passages = [[line(rng.choice([6, 17, 26, 55])) for _ in range(rng.randint(1, 6))] for _ in range(8)]
+    passages += [[line(20), "", line(31)], [line(20)] * 8]
+    texts = [[x for p in rng.choices(passages, k=4) for x in [line(rng.randint(1, 60)), *p][rng.randint(0, 1):]] for _ in range(25)]
+    runs = [(d, i, tuple(t[i:j])) for d, t in enumerate(texts) for i in range(len(t)) for j in range(i + 1, len(t) + 1)
+            if sum(len(x.split()) for x in t[i:j]) >= 50 and t[i] and t[j - 1]]
+    first, gone = {}, set()
+    for d, i, run in runs:
+        original = first.setdefault(run, (d, i))
+        if original[0] < d or original[1] + len(run) <= i:
+            gone |= {(d, k) for k in range(i, i + len(run))}
+    found = {r["doc_id"]: r for r in line_chunks.drop_repeated_lines(frame(spark, ["\n".join(t) for t in texts])).collect()}
+    for d, t in enumerate(texts):
+        assert found[d]["text"] == "\n".join(x for i, x in enumerate(t) if (d, i) not in gone)
+        assert found[d]["removed_chunks"] == sum((d, i) in gone and (d, i - 1) not in gone for i in range(len(t)))
+
+
 def test_fingerprints_follow_texts(spark, odd, empty):
     rng = random.Random(8)
     base = words(rng, 300)
