@@ -3,8 +3,9 @@
 Long texts are cut into overlapping chunks that are pre-tokenised in parallel.
 Two neighbouring chunks are stitched at the first boundary that both found in
 their overlap: from a common boundary on, both would go on alike, because a
-pre-token depends only on what follows its start. The pieces between stitches
-are then encoded in parallel. Decoding concatenates the raw bytes of the ids.
+pre-token depends only on what follows its start. No stitch comes right after
+white space, which is split in another way where a text ends. The pieces
+between stitches are then encoded in parallel. Decoding concatenates the raw bytes of the ids.
 """
 
 from __future__ import annotations
@@ -50,8 +51,9 @@ def _bytes_of_ids(ranks: bytes) -> pa.Array:
 
 
 def piece_ends(text: str) -> list[int]:
-    """Ends of the pre-tokens of ``text`` that no longer text could move."""
-    return [e for e in (m.end() for m in regex.finditer(SPLIT, text)) if e <= len(text) - LOOKAHEAD]
+    """Ends of the pre-tokens of ``text`` that no longer text could move, and that a text may end at."""
+    return [e for e in (m.end() for m in regex.finditer(SPLIT, text))
+            if e <= len(text) - LOOKAHEAD and not text[e - 1].isspace()]
 
 
 def stitches(edges: list[dict], chunk: int) -> list[int]:

@@ -68,6 +68,19 @@ def test_ids_equal_the_library_and_decode_to_the_text(odd, empty):
     assert byte_pairs.encode(empty, ranks).count() == 0
 
 
+def test_ids_where_chunks_begin_in_white_space(spark):
+    # A made-up rank file in which white space merges.
+    tokens = [*(bytes([i]) for i in range(256)), b"\n\n", b"\r\n", b" \t"]
+    ranks = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens))
+    texts = ["word " * 8 + "a" * pad + space + "begin of the next part " * 4
+             for space in ("\n\n", "\r\n", "\r\n\r\n", " \t", "\n" * 20) for pad in range(12)]
+    rows = byte_pairs.encode(frame(spark, texts), ranks, chunk=50, overlap=12).collect()
+    library = byte_pairs._encoding(ranks)
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row["token_ids"] == library.encode_ordinary(row["text"]), row["text"]
+
+
 def test_chunks_without_a_common_boundary_stay_one_piece():
     assert byte_pairs.stitches([{"head": [], "tail": [11, 13]}, {"head": [3, 5], "tail": [12]}, {"head": [1], "tail": []}], 10) == [13]
     assert byte_pairs.stitches([{"head": [], "tail": [10]}, {"head": [0], "tail": []}], 10) == [10]
