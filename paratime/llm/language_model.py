@@ -1,17 +1,18 @@
 """A bigram language model whose counts live in a log-frequency Bloom filter.
 
-Counts of all words and word pairs of the training texts are rounded down to
-steps of a geometric scale, and a gram whose count reaches step s is entered
-under the steps 1 to s. A count is read back by probing one step after the
-other until one is missing. The filter has a fixed greatest size and is
-broadcast; where the corpus has more grams than it can hold, those below the
-lowest count that fits are left to smoothing.
+Counts of word pairs are rounded down to steps of a geometric scale, and a pair
+whose count reaches step s is entered under all steps up to s. A count is read
+back by probing one step after the other until one is missing. The filter has a
+fixed greatest size and is broadcast, as are the exact counts of frequent
+words. Where the training texts have more pairs than it can hold, it has those
+from some count up; all other pairs and words are joined with the stored counts.
 
 Words are known by 64-bit hashes throughout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -56,11 +57,11 @@ def _place(grams: np.ndarray, step: int, size: int) -> tuple[np.ndarray, np.ndar
     return (h & np.uint64(size - 1)).astype(np.int64), bits
 
 
-def filled_segment(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """One segment of the filter, with all steps of its grams entered."""
+def filled_segment(grams: np.ndarray, counts: np.ndarray, size: int, first: int = 1) -> np.ndarray:
+    """One segment of the filter, with all steps of its grams from step ``first`` on entered."""
     out = np.zeros(size, np.uint64)
     reached = np.searchsorted(STEPS, counts, side="right")
-    for step in range(1, int(reached.max(initial=0)) + 1):
+    for step in range(first, int(reached.max(initial=0)) + 1):
         at, bits = _place(grams[reached >= step], step, size)
         np.bitwise_or.at(out, at, bits)
     return out
@@ -68,9 +69,14 @@ def filled_segment(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarr
 
 @dataclass
 class Model:
-    """The filter, the exact counts of frequent words, and the number of tokens and of distinct ones."""
+    """The filter and its lowest step, the exact counts of frequent words, and the number of tokens and of distinct ones.
+
+    Pairs and words that only the stored counts have were seen less than ``stored_below`` times.
+    """
 
     segments: np.ndarray
+    first: int
+    stored_below: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
     tokens: int
@@ -81,11 +87,11 @@ class Model:
         return self.tokens + ADDED * (self.distinct + 1)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Rounded counts, read by probing step after step."""
+        """Rounded counts, read by probing step after step; 0 for pairs that the filter doesn't have."""
         steps, left, size = np.zeros(len(grams), np.int64), np.arange(len(grams)), self.segments.shape[1]
         segment = (grams >> np.uint64(56)).astype(np.int64) * size
         flat = self.segments.ravel()
-        for step in range(1, len(STEPS)):
+        for step in range(self.first, len(STEPS)):
             at, bits = _place(grams[left], step, size)
             left = left[flat[segment[left] + at] & bits == bits]
             if not len(left):
@@ -100,13 +106,22 @@ class Model:
         at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
         return np.where(self.frequent[at] == words, self.frequent_counts[at], -1)
 
-    def log_probabilities(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token after the one before it."""
-        both, places = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        single, context = np.split(self.counts(both)[places], 2)
-        alone = (single + ADDED) / self.denominator
-        pairs = np.minimum(self.counts(_pairs(tokens, before)), np.minimum(single, context))
-        return np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * pairs / np.maximum(context, 1))
+    def pair_gains(self, tokens: np.ndarray, before: np.ndarray, single: np.ndarray, context: np.ndarray):
+        """What word pairs add to log10 probabilities, and which pairs the stored counts must settle.
+
+        ``single`` and ``context`` are exact counts of each token and the one
+        before it, -1 where not known. A probability is that of the single
+        word times 1 - PAIR_WEIGHT, times 1 + the pair's count times a factor.
+        Returns the gains, the pairs' hashes, the factors (without the counts
+        not known) and whether a pair is open.
+        """
+        grams = _pairs(tokens, before)
+        seen, known = self.counts(grams), (single > 0) & (context > 0)
+        factor = PAIR_WEIGHT / (1 - PAIR_WEIGHT) * self.denominator / (
+            np.where(context > 0, context, 1) * np.where(single > 0, single + ADDED, 1))
+        gains = np.where(known, np.log10(1 + factor * np.minimum(seen, np.minimum(single, context))), 0)
+        # A filter with every step has every pair, so what it misses was never seen.
+        return gains, grams, factor, np.where(seen > 0, ~known, self.first > 1)
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,48 +163,47 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def fit(grams: DataFrame) -> Model:
     """Build the model from stored gram counts."""
-    spark = grams.sparkSession
-    sizes = grams.groupBy("n", F.floor(F.log2("seen")).cast("int").alias("octave")).agg(
-        F.count("*").alias("grams"), F.sum("seen").alias("seen")).collect()
-    words = {r["octave"]: r for r in sizes if r["n"] == 1}
-    octaves = range(max((r["octave"] for r in sizes), default=0), -1, -1)
-
-    def lowest(most: int, cost) -> tuple[int, int]:
-        """The lowest octave down to which the costs add up to no more than ``most``, and their sum."""
-        total = 0
-        for octave in octaves:
-            more = sum(cost(r) for r in sizes if r["octave"] == octave)
-            if total + more > most:
-                return octave + 1, total
-            total += more
-        return 0, total
-
-    entries = lambda r: r["grams"] * int(np.searchsorted(STEPS, 2 << r["octave"]))
-    kept, total = lowest(GREATEST_BYTES * 8 // BITS_PER_ENTRY, entries)
-    size = 1 << max(4, int(total * BITS_PER_ENTRY / 64 / SEGMENTS).bit_length())
+    # Counts below 16 are told apart, greater ones by their power of two.
+    level = F.when(F.col("seen") < 16, F.col("seen")).otherwise(F.expr("shiftleft(1L, length(bin(seen)) - 1)"))
+    sizes = grams.groupBy("n", level.alias("level")).agg(F.count("*").alias("grams"), F.sum("seen").alias("seen")).collect()
+    words, pairs = ([r for r in sizes if r["n"] == n] for n in (1, 2))
+    levels = sorted({1, *(r["level"] for r in sizes)})
+    levels.append(2 * levels[-1])
+    step_of = lambda count: int(np.searchsorted(STEPS, count, side="right"))
+
+    def entries(lowest: int) -> int:
+        """Most entries that pairs seen ``lowest`` times or more can need."""
+        return sum(r["grams"] * (step_of(r["level"] if r["level"] < 16 else 2 * r["level"] - 1) - step_of(lowest) + 1)
+                   for r in pairs if r["level"] >= lowest)
+
+    lowest = next(x for x in levels if entries(x) <= GREATEST_BYTES * 8 // BITS_PER_ENTRY)
+    often = next(x for x in levels if sum(r["grams"] for r in words if r["level"] >= x) <= FREQUENT_WORDS)
+    first, size = step_of(lowest), 1 << max(4, int(entries(lowest) * BITS_PER_ENTRY / 64 / SEGMENTS).bit_length())
 
     def fill(key: tuple, rows: pa.Table) -> pa.Table:
-        part = filled_segment(rows["gram"].to_numpy().view(np.uint64), rows["seen"].to_numpy(), size)
+        part = filled_segment(rows["gram"].to_numpy().view(np.uint64), rows["seen"].to_numpy(), size, first)
         return pa.table({"segment": [key[0].as_py()], "bits": [part.tobytes()]})
 
     segments = np.zeros((SEGMENTS, size), np.uint64)
     filled = (
-        grams.where(F.col("seen") >= 1 << kept)
+        grams.where((F.col("n") == 2) & (F.col("seen") >= lowest))
         .select(F.shiftrightunsigned("gram", 56).cast("long").alias("segment"), "gram", "seen")
         .groupBy("segment").applyInArrow(fill, "segment bigint, bits binary")
     )
     for row in filled.toLocalIterator():
         segments[row["segment"]] = np.frombuffer(row["bits"], np.uint64)
 
-    often, _ = lowest(FREQUENT_WORDS, lambda r: r["grams"] * (r["n"] == 1))
-    frequent = grams.where((F.col("n") == 1) & (F.col("seen") >= 1 << often)).select("gram", "seen").toArrow()
+    frequent = grams.where((F.col("n") == 1) & (F.col("seen") >= often)).select("gram", "seen").toArrow()
     names = frequent["gram"].to_numpy().view(np.uint64)
     order = np.argsort(names)
-    return Model(segments, names[order], frequent["seen"].to_numpy()[order],
-                 sum(r["seen"] for r in words.values()), sum(r["grams"] for r in words.values()))
+    return Model(segments, first, max(lowest, often), names[order], frequent["seen"].to_numpy()[order],
+                 sum(r["seen"] for r in words), sum(r["grams"] for r in words))
 
 
-SCORES = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,rare:array<bigint>>"
+# Open pairs have the places of their words in ``rare``, or -1 for words whose count is in the factor.
+OPEN = pa.struct({"gram": pa.int64(), "factor": pa.float32(), "context": pa.int32(), "single": pa.int32()})
+SCORES = ("struct<n_tokens:bigint,n_known:bigint,base_score:double,gain:double,rare:array<bigint>,"
+          "open:array<struct<gram:bigint,factor:float,context:int,single:int>>>")
 
 
 def score_texts(docs: DataFrame, grams: DataFrame, text: str = "text", to: str = "lm") -> DataFrame:
@@ -198,8 +212,8 @@ def score_texts(docs: DataFrame, grams: DataFrame, text: str = "text", to: str =
     It holds ``n_tokens`` (words and the end), ``n_known`` (those in training
     texts), ``base_score`` (log10 probability by exact single-word counts) and
     ``score`` (the model's log10 probability). A null or empty text has one
-    token, its end. Exact counts of frequent words are broadcast; only the
-    other words are joined with the counts, so no join key is hot.
+    token, its end. Only words and pairs that the model doesn't hold are joined
+    with the counts, so no join key is hot.
     """
     spark = docs.sparkSession
     model = fit(grams)
@@ -207,41 +221,62 @@ def score_texts(docs: DataFrame, grams: DataFrame, text: str = "text", to: str =
 
     @F.arrow_udf(SCORES)
     def score(texts: pa.Array) -> pa.Array:
-        columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+        columns: list[list[np.ndarray]] = [[] for _ in range(7)]
+        opened = [pa.array([], OPEN)]
         for part in slices(texts):
             tokens, before, sizes = _tokens(part)
-            owner = np.repeat(np.arange(len(part)), sizes)
+            owner, ends = np.repeat(np.arange(len(part)), sizes), np.cumsum(sizes)
             exact = shared.value.exact(tokens)
             known = exact > 0
             base = np.where(known, np.log10((np.maximum(exact, 0) + ADDED) / denominator), 0)
             by_text = lambda values: np.bincount(owner, values, len(part))
-            found = (sizes, by_text(known).astype(np.int64), by_text(base),
-                     by_text(shared.value.log_probabilities(tokens, before)), by_text(~known).astype(np.int64),
-                     tokens[~known].view(np.int64))
+            # The first word follows an end; the text's own end stands for it.
+            previous = np.arange(len(tokens)) - 1
+            previous[ends - sizes] = ends - 1
+            gains, grams, factor, is_open = shared.value.pair_gains(tokens, before, exact, exact[previous])
+            rare = by_text(~known).astype(np.int64)
+            place = np.where(known, -1, np.cumsum(~known) - 1 - (np.cumsum(rare) - rare)[owner]).astype(np.int32)
+            opened.append(pa.StructArray.from_arrays(
+                [pa.array(grams[is_open].view(np.int64)), pa.array(factor[is_open].astype(np.float32)),
+                 pa.array(place[previous][is_open]), pa.array(place[is_open])], fields=list(OPEN)))
+            found = (sizes, by_text(known).astype(np.int64), by_text(base), by_text(gains), rare,
+                     tokens[~known].view(np.int64), by_text(is_open).astype(np.int64))
             for column, values in zip(columns, found):
                 column.append(values)
-        n, known, base, full, rare, names = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)]), pa.int32()), pa.array(names))
+        n, known, base, gain, rare, names, n_open = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns)
+        lists = lambda lengths, values: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-             pa.array(full, pa.float64()), lists], ["n_tokens", "n_known", "base_score", "score", "rare"])
+            [pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(gain, pa.float64()),
+             lists(rare, pa.array(names)), lists(n_open, pa.concat_arrays(opened))],
+            ["n_tokens", "n_known", "base_score", "gain", "rare", "open"])
 
     # Rows are numbered and stored, so that the numbers stay when tasks are repeated.
     others = [c for c in docs.columns if c not in (text, to)]
     scored = stored(docs.select(F.struct(F.lit(0), *others).alias("doc"), score(text).alias("found"))
                     .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    counts = grams.where("n = 1").select("gram", "seen")
-    rare = (
-        scored.select("row", F.explode("found.rare").alias("gram")).join(counts, "gram", "left")
+    counts = grams.where(F.col("seen") < model.stored_below)
+    seen = F.coalesce("seen", F.lit(0))
+    rare = stored(
+        scored.select("row", F.posexplode("found.rare").alias("at", "gram")).join(counts.where("n = 1").select("gram", "seen"), "gram", "left")
         .groupBy("row").agg(
-            F.count("seen").alias("known"),
-            F.sum(F.log10((F.coalesce("seen", F.lit(0)) + ADDED) / denominator)).alias("base"))
+            F.count("seen").alias("known"), F.sum(F.log10((seen + ADDED) / denominator)).alias("base"),
+            F.array_sort(F.collect_list(F.struct("at", seen.alias("seen")))).getField("seen").alias("counts")), "rare-words")
+    count_at = lambda place, added: F.when(place < 0, 1.0).otherwise(F.get("counts", place) + added)
+    pairs = (
+        scored.where(F.size("found.open") > 0).select("row", "found.open").join(rare.select("row", "counts"), "row", "left")
+        .select("row", F.explode(F.transform("open", lambda x: F.struct(
+            x["gram"].alias("gram"),
+            (x["factor"] / F.nullif(count_at(x["context"], 0.0), F.lit(0.0)) / count_at(x["single"], ADDED)).cast("float").alias("factor")))).alias("pair"))
+        .select("row", "pair.*").where("factor IS NOT NULL")
+        .join(counts.where("n = 2").select("gram", "seen"), "gram")
+        .groupBy("row").agg(F.sum(F.log10(1 + F.col("factor") * F.col("seen"))).alias("more"))
     )
     found, none = F.col("found"), F.lit(0)
-    return scored.join(rare, "row", "left").select(*[F.col("doc")[c].alias(c) for c in others], F.struct(
+    base = found["base_score"] + F.coalesce("base", none)
+    gain = found["gain"] + F.coalesce("more", none) + found["n_tokens"] * math.log10(1 - PAIR_WEIGHT)
+    return scored.join(rare.drop("counts"), "row", "left").join(pairs, "row", "left").select(*[F.col("doc")[c].alias(c) for c in others], F.struct(
         found["n_tokens"].alias("n_tokens"), (found["n_known"] + F.coalesce("known", none)).alias("n_known"),
-        (found["base_score"] + F.coalesce("base", none)).alias("base_score"), found["score"].alias("score"),
-        F.lit(model.tokens).cast("long").alias("train_tokens")).alias(to))
+        base.alias("base_score"), (base + gain).alias("score"), F.lit(model.tokens).cast("long").alias("train_tokens")).alias(to))
 
 
 @text_job

@@ -209,6 +209,27 @@ def test_word_scores_equal_exact_counts(spark, odd, empty, monkeypatch):
     assert language_model.score_texts(odd, language_model.count_grams(empty)).count() == len(ODD) + 2
 
 
+@pytest.mark.parametrize("filter_bytes", [language_model.GREATEST_BYTES, 400, 0])
+def test_scores_count_every_pair_whatever_the_filter_holds(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(language_model, "GREATEST_BYTES", filter_bytes)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 12)
+    rng = random.Random(14)
+    vocabulary = words(rng, 40)
+    train = [" ".join(rng.choices(vocabulary, k=12)) for _ in range(50)]
+    train += [t for t in train[:20] for _ in range(2)]  # pairs of several counts
+    tokens = lambda text: [None, *text.split(), None]
+    single = Counter(w for t in train for w in tokens(t)[1:])
+    pairs = Counter(p for t in train for p in zip(tokens(t), tokens(t)[1:]))
+    pairs = Counter({p: n for p, n in pairs.items() if n >= language_model.PAIRS_FROM})
+    alone = lambda w: (single[w] + 0.1) / (single.total() + 0.1 * (len(single) + 1))
+    texts = [*train[15:25], "unseen " + train[0], " ".join(reversed(train[1].split())), ""]
+    grams = language_model.count_grams(frame(spark, train))
+    for row in language_model.score_texts(frame(spark, texts), grams).collect():
+        t = tokens(texts[row["doc_id"]])
+        want = sum(math.log10(0.8 * alone(w) + 0.2 * pairs[v, w] / max(single[v], 1)) for v, w in zip(t, t[1:]))
+        assert math.isclose(row["lm"]["score"], want, rel_tol=2e-3, abs_tol=1e-3)
+
+
 def test_repeated_passages_go_but_the_first(spark, odd, empty):
     rng = random.Random(7)
     line = lambda n: " ".join(words(rng, n))
