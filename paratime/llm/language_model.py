@@ -26,7 +26,6 @@ from paratime.llm.texts import documents, gram_hashes, hash_words, mix, slices,
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
 ADDED = 0.1  # added to every word count
 PAIR_WEIGHT = 0.2  # share of a probability that word pairs give, the rest is from single words
-PAIRS_FROM = 2  # word pairs seen less often are left to smoothing
 
 SEGMENTS = 256
 BITS_PER_ENTRY = 12
@@ -136,7 +135,7 @@ def _pairs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts of all words (``n`` = 1) and of the pairs seen PAIRS_FROM times or more (``n`` = 2)."""
+    """Counts of all words (``n`` = 1) and of all word pairs (``n`` = 2)."""
     schema = pa.schema({"n": pa.int32(), "gram": pa.int64(), "seen": pa.int64()})
 
     def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +157,7 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
             yield from summed(parts)
 
     found = docs.select(text).mapInArrow(count, "n int, gram bigint, seen bigint")
-    return found.groupBy("n", "gram").agg(F.sum("seen").alias("seen")).where((F.col("n") == 1) | (F.col("seen") >= PAIRS_FROM))
+    return found.groupBy("n", "gram").agg(F.sum("seen").alias("seen"))
 
 
 def fit(grams: DataFrame) -> Model:

@@ -220,7 +220,6 @@ def test_scores_count_every_pair_whatever_the_filter_holds(spark, monkeypatch, f
     tokens = lambda text: [None, *text.split(), None]
     single = Counter(w for t in train for w in tokens(t)[1:])
     pairs = Counter(p for t in train for p in zip(tokens(t), tokens(t)[1:]))
-    pairs = Counter({p: n for p, n in pairs.items() if n >= language_model.PAIRS_FROM})
     alone = lambda w: (single[w] + 0.1) / (single.total() + 0.1 * (len(single) + 1))
     texts = [*train[15:25], "unseen " + train[0], " ".join(reversed(train[1].split())), ""]
     grams = language_model.count_grams(frame(spark, train))
