@@ -133,6 +133,13 @@ class Parser:
                 found[k] += np.bincount(text_of[part], count, len(texts)).astype(np.int64)
         return sizes, found
 
+    def known_letters(self, texts: list[str]) -> np.ndarray:
+        """Share of each text's letters that occur in any labelled text."""
+        codes = self.codes[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        letters = np.bincount(owner[codes != self.alphabet.index(" ") + 1], minlength=len(texts))
+        return 1 - np.bincount(owner[codes == 0], minlength=len(texts)) / np.maximum(1, letters)
+
     def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language with the fewest bits per character, and how far ahead it is (0 to 1)."""
         sizes, found = self.phrases(texts)
@@ -172,18 +179,25 @@ def _fill(parts: list[str], share: int) -> Iterable[str]:
         spare = max(0, room - len(part))
 
 
-def identify(docs: DataFrame, parser: Parser | None, text: str = "text", to: str = "language") -> DataFrame:
+def identify(docs: DataFrame, parser: Parser | None, text: str = "text", to: str = "language",
+             least_known: float = 0.0) -> DataFrame:
     """Add a struct of ``lang`` and ``score`` (how far the winner is ahead, 0 to 1).
 
     Null texts, texts without a letter, and all texts if nothing was learned,
-    are undetermined ("und") with score 0. On ties the first code wins.
+    are undetermined ("und") with score 0. So are texts of whose letters less
+    than the share ``least_known`` occur in labelled text. On ties the first
+    code wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(parser)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def guess(texts: pa.Array) -> pa.Array:
-        found = shared.value.identify([t or "" for t in texts.to_pylist()])
-        return pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1])], ["lang", "score"])
+        bodies = [t or "" for t in texts.to_pylist()]
+        names, ahead = shared.value.identify(bodies)
+        if least_known > 0:
+            foreign = shared.value.known_letters(bodies) < least_known
+            names, ahead = [UNDETERMINED if f else x for x, f in zip(names, foreign)], np.where(foreign, 0.0, ahead)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(ahead)], ["lang", "score"])
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if parser is None:

@@ -15,6 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paratime.llm import (
     byte_pairs,
     components,
@@ -137,6 +138,16 @@ def test_language_of_held_out_texts(spark, odd, empty):
     assert language.fit(odd.withColumn("lang", F.lit(None).cast("string"))) is None
 
 
+def test_texts_in_unknown_letters_are_dropped(spark):
+    rng = random.Random(15)
+    kinds = {"aa": "abcde", "bb": "γδεζη"}
+    rows = [(i, " ".join(words(rng, rng.randint(1, 60), kinds[k])), k) for i, k in enumerate(rng.choices(sorted(kinds), k=200))]
+    others = [(1000, " ".join(words(rng, 30, "бвгдж")), None), (1001, "abc " + " ".join(words(rng, 30, "бвгдж")), None), (1002, "12", None)]
+    docs = spark.createDataFrame(rows + others, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in rows]
+
+
 def test_phrases_equal_a_parse_by_substring_search():
     rng = random.Random(2)
     sample = "".join(rng.choices("ab c", k=60))
