@@ -14,7 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paratime.llm.texts import documents, let, stored, text_job
+from paratime.llm.texts import documents, let, text_job
+from paratime.session import stored
 
 BITS = 64
 LANES = 0x0000000100000001

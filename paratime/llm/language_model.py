@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paratime.llm.texts import documents, gram_hashes, hash_words, mix, slices, stored, text_job
+from paratime.llm.texts import documents, gram_hashes, hash_words, mix, slices, text_job
+from paratime.session import stored
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
 ADDED = 0.1  # added to every word count

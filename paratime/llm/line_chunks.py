@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paratime.llm.texts import documents, let, stored, text_job
+from paratime.llm.texts import documents, let, text_job
+from paratime.session import stored
 
 PASSAGE_WORDS = 50
 

@@ -22,30 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paratime.llm.components import components
-from paratime.llm.texts import documents, gram_hashes, hash_words, slices, stored, text_job
-from paratime.operators.joins import broadcast_if_small
+from paratime.llm.shingles import first_of_equal, set_digest, shingle_sets, similar_pairs, whole_sets, with_components
+from paratime.llm.texts import documents, slices, text_job
+from paratime.session import stored
 
 LEAST_SHARED = 2
 HUB_ROUNDS = 2
-BROADCAST_IDS = 1_000_000
 # Shingle counts are kept by hash bucket, only to tell frequent shingles from rare ones.
 COUNTERS = 1 << 20
 COUNTER_BLOCKS = 64
 
 
-def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; a shorter text is one shingle."""
-    hashes, limits = hash_words(texts)
-    grams = gram_hashes(hashes, words)
-    out = []
-    for a, b in zip(limits.tolist(), limits[1:].tolist()):
-        if b - a >= words:
-            out.append(np.unique(grams[a : b - words + 1]))
-        else:
-            out.append(gram_hashes(hashes[a:b], b - a) if b > a else hashes[:0])
-    return out
-
-
 def _frequencies(docs: DataFrame, text: str, words: int) -> np.ndarray:
     """How many texts have a shingle in each hash bucket, from all texts."""
     size = COUNTERS // COUNTER_BLOCKS
@@ -81,8 +68,7 @@ def _signatures(docs: DataFrame, key: str, text: str, words: int, percent: int)
         for part in slices(texts):
             for s in shingle_sets(part, words):
                 sizes.append(len(s))
-                again = (s ^ (s >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-                digests.append(np.array([s.sum(), again.sum()], np.uint64).tobytes() if len(s) else b"")
+                digests.append(set_digest(s))
                 take = len(s) - -(-percent * len(s) // 100) + LEAST_SHARED
                 counts = shared.value[(s % np.uint64(COUNTERS)).astype(np.int64)]
                 common.append(float(np.log(counts).mean()) if len(s) else 0.0)
@@ -97,29 +83,6 @@ def _signatures(docs: DataFrame, key: str, text: str, words: int, percent: int)
     return docs.select(F.col(key).alias("id"), sign(text).alias("s")).select("id", "s.*")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-
-    @F.arrow_udf("binary")
-    def whole(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for part in slices(texts) for s in shingle_sets(part, words)], pa.binary())
-
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left, right):
-            a, b = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
-            both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("body"))
-    sets = stored(texts.join(broadcast_if_small(needed, BROADCAST_IDS), "id").select("id", whole("body").alias("set")), "shingle-sets")
-    left, right = (sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b")
-
-
 def _met(rows: DataFrame, least: Column) -> DataFrame:
     """Pairs of sets of fitting sizes that meet in enough lists."""
     return rows.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")).where(F.col("shared") >= least).select("a", "b")
@@ -135,9 +98,9 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     one document.
     """
     signed = stored(_signatures(docs, key, text, words, percent), "shingle-signatures")
-    classes = signed.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first"))
-    sets = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    entries = sets.select("id", "n", "common", F.posexplode("listed").alias("at", "shingle"))
+    classes = first_of_equal(signed)
+    distinct = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    entries = distinct.select("id", "n", "common", F.posexplode("listed").alias("at", "shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1").select("shingle")
     lists = stored(entries.join(shared, "shingle"), "shingle-lists")
 
@@ -169,14 +132,13 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
             others = labelled.select("shingle", "band", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("at", "n", "c")], F.col("a").alias("b"))
         apart = F.col("c_a") != F.col("c_b") if number < HUB_ROUNDS else F.col("c_a") < F.col("c_b")
         pairs = stored(_met(labelled.join(others, ["shingle", "band"]).where(apart & fits), least), "pairs")
-        more = stored(_verified(pairs, docs, key, text, words, percent), "links")
+        sets = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, key, text, words)
+        more = stored(similar_pairs(pairs, sets, percent), "links")
         links = more if links is None else links.unionByName(more)
         found = stored(components(links), "components")
 
-    by_class = classes.join(found.withColumnRenamed("node", "first"), "first", "left").select(
-        "n", "digest", F.coalesce("component", "first").alias("component"))
-    return signed.join(by_class, ["n", "digest"], "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return with_components(signed, classes, found).select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 @text_job

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paratime.session import apply_recommended_conf, new_work_folder
+from paratime.session import apply_recommended_conf
 from paratime.sources.tables import read_table
 
 # Rows and bytes of one Arrow batch: long texts make small batches, so a
@@ -47,28 +47,26 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    This cuts the lineage: tasks lost later reread the files instead of
-    repeating the work, and every reader sees the same rows.
-    """
-    folder = new_work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
+_KEPT_POWERS = 1 << 19  # enough for a slice of common texts; longer ones get a table of their own
 
 
-@functools.lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash base to the powers 0 to n-1 modulo 2**64, and their inverses."""
+    """The hash base to the powers from 0 to n-1 or beyond, modulo 2**64, and their inverses."""
+    return _kept_powers() if n <= _KEPT_POWERS else _new_powers(n)
+
+
+@functools.cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(_KEPT_POWERS)
+
+
+def _new_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         p = np.full(n, base, np.uint64)
@@ -84,19 +82,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[bytes], separators: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of several UTF-8 texts, and where each text's words start.
 
-    Words are runs without ASCII white space; A-Z count as a-z. The second
+    Words are runs without separators (a flag for each byte, ASCII white space
+    by default; the line feed must be one); A-Z count as a-z. The second
     array has one entry more than there are texts. The hash of a word is its
     polynomial in a fixed base modulo 2**64, taken from running sums over the
     joined bytes, so no Python code runs per word.
     """
     data = _LOWER[np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)]
-    blank = _SPACES[data]
+    blank = separators[data]
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
+    power, inverse = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
     words = mix((sums[ends] - sums[starts]) * inverse[starts])
@@ -114,7 +113,7 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def slices(column: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of an Arrow string column as UTF-8, about a megabyte at a time; null is empty."""
+    """The texts of an Arrow string column as UTF-8, about 256 KB at a time; null is empty."""
     part, size = [], 0
     for value in column.cast(pa.large_binary()).fill_null(b"").to_pylist():
         part.append(value)

@@ -6,11 +6,14 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -18,19 +21,23 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from paratime.llm import (
     byte_pairs,
+    centroids,
     components,
     decontamination,
     fingerprints,
     language,
     language_model,
     line_chunks,
+    minhash_join,
     personal_data,
     quality,
+    ranked_search,
     shingle_join,
     word_pieces,
 )
 
 SCHEMA = "doc_id bigint, text string, token_ids string, score string, _key string, component string"
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD = ["", None, " \n\t ", "a", "word " * 3000, "é" * 5000, "x\x00y", "naïve  café\r\n\r\n  don't", "same", "same", "😀 z" * 40]
 
 
@@ -355,3 +362,125 @@ def test_similar_sets_equal_brute_force(spark, odd, empty, size, percent):
 def test_vocabularies_are_found():
     assert len(word_pieces.piece_vocabulary()) > 30_000
     assert os.environ["TOKENIZER_DIR"]
+
+
+def jaccard_groups(texts, n, percent):
+    """Brute force: the size of each text's shingle set, and the smallest index reachable by links."""
+    sets = []
+    for t in texts:
+        w = (t or "").translate(LOWER).split()
+        sets.append({tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if w else set())
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return [len(s) for s in sets], group
+
+
+def test_near_copies_equal_brute_force(spark, odd, empty):
+    rng = random.Random(11)
+    base = words(rng, 120)
+    texts = [" ".join(base)]
+    for _ in range(120):  # copies of one text, some of them barely alike
+        copy = list(base)
+        for _ in range(rng.randint(0, 5)):
+            copy[rng.randrange(len(copy))] = rng.choice("xyz") * 3
+        texts.append(" ".join(copy[rng.randint(0, 12):]))
+    texts += [" ".join(words(rng, rng.randint(0, 9))) for _ in range(40)] + ["a b", "A  b", "b a", "", None]
+    for n, percent in ((5, 85), (4, 70)):
+        found = minhash_join.near_copies(frame(spark, texts), words=n, percent=percent).orderBy("doc_id").collect()
+        sizes, groups = jaccard_groups(texts, n, percent)
+        assert [r["n_shingles"] for r in found] == sizes
+        assert [r["component_id"] for r in found] == groups
+        assert all(r["kept"] == (r["component_id"] == r["doc_id"]) for r in found)
+    rows = minhash_join.near_copies(odd).collect()
+    assert len(rows) == odd.count()
+    assert {r["doc_id"]: r["component_id"] for r in rows}[ODD.index("same") + 1] == ODD.index("same")
+    assert minhash_join.near_copies(empty).count() == 0
+
+
+def test_differences_of_linked_sets_meet():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        hub = np.arange(100, dtype=np.uint64)
+        x = np.unique(np.r_[rng.choice(hub, rng.integers(60, 101), replace=False), rng.integers(100, 130, rng.integers(0, 25), np.uint64)])
+        y = np.unique(np.r_[rng.permutation(x)[rng.integers(0, 12):], rng.integers(100, 130, rng.integers(0, 6), np.uint64)])
+        both = len(np.intersect1d(x, y))
+        if 100 * both < 85 * (len(x) + len(y) - both) or len(x) == 0:
+            continue
+        (x_linked, x_lists, x_all), (y_linked, y_lists, y_all) = (minhash_join.differences(s, hub, 85) for s in (x, y))
+        if not (x_linked and y_linked):  # in one order, whichever it is
+            assert np.intersect1d(x_all[:x_lists], y_all[:y_lists]).size
+
+
+def lloyd(vectors, clusters, rounds):
+    """Brute force over (key, whole numbers): each key's cluster and squared distance, and the centroids."""
+    order = sorted(range(len(vectors)), key=lambda i: hashlib.sha256(f"1:{vectors[i][0]}".encode()).hexdigest())
+    values = np.array([v for _, v in vectors])
+    centroids = values[order[:clusters]].copy()
+    for number in range(rounds + 1):
+        distances = ((values[:, None] - centroids[None]) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        for j in range(len(centroids)) if number < rounds else ():
+            if (nearest == j).any():
+                centroids[j] = values[nearest == j].sum(axis=0) // (nearest == j).sum()
+    return {key: (int(c), int(d[c])) for (key, _), c, d in zip(vectors, nearest, distances)}, centroids.tolist()
+
+
+def test_clusters_equal_brute_force(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, rng.normal(i % 5, 0.4, 3).round(2).tolist(), "x") for i in range(400)] + [(i, [1.0, 1.0, 1.0], "x") for i in range(400, 430)]
+    bad = [(900, None, "x"), (901, [1.0, 2.0], "x"), (902, [1.0, None, 2.0], "x"), (903, [1.0, math.nan, 2.0], "x"), (904, [1.0, math.inf, 2.0], "x"), (905, [], "x")]
+    schema = "vec_id bigint, embedding array<double>, cluster string"
+    for kept, clusters, rounds in ((rows, 6, 8), (rows, 1, 2), (rows[:4], 6, 3)):
+        found = centroids.cluster_vectors(spark.createDataFrame(kept + bad, schema).repartition(3), size=3, clusters=clusters, rounds=rounds).collect()
+        expected, centers = lloyd([(i, [math.floor(64 * x) for x in v]) for i, v, _ in kept], clusters, rounds)
+        assert {r["vec_id"]: (r["cluster"], r["distance"]) for r in found} == expected
+        for r in found:
+            assert r["inertia"] == sum(d for _, d in expected.values())
+            assert r["cluster_inertia"] == sum(d for c, d in expected.values() if c == r["cluster"])
+            assert r["centroid_sha256"] == hashlib.sha256(",".join(map(str, centers[r["cluster"]])).encode()).hexdigest()
+    huge = spark.createDataFrame([(1, [1e300, -1e300], "x"), (2, [0.0, 0.0], "x"), (3, [0.0, 0.0], "x")], schema)
+    assert centroids.cluster_vectors(huge, size=2, clusters=2, rounds=1).count() == 3
+    assert centroids.cluster_vectors(spark.createDataFrame(bad, schema), size=3).count() == 0
+
+
+def test_settled_vectors_stay_in_their_heap():
+    rng = np.random.default_rng(2)
+    vectors = np.concatenate([rng.integers(0, 20, (50, 2)), rng.integers(1000, 1020, (50, 2))])
+    centers, heaps = np.array([[10, 10], [1010, 1010]]), [[], [], [(0.0, i) for i in range(100)]]
+    assert [c[:2] for c in centroids.reassign(vectors, heaps, centers, np.zeros(2))] == [(0, 50), (1, 50)]
+    assert centroids.reassign(vectors, heaps, centers + 3, np.full(2, 2 * math.sqrt(18))) == []
+    assert [len(h) for h in heaps] == [50, 50, 0]
+
+
+def ranked(texts, items, top):
+    """Brute force: (item, rank, text, score) by the same weights."""
+    terms = [Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate(LOWER))) for t in [*texts, *items]]
+    docs, sizes = terms[:len(texts)], [sum(c.values()) for c in terms[:len(texts)]]
+    n, total, out = sum(s > 0 for s in sizes), sum(sizes), []
+    for item, wanted in enumerate(terms[len(texts):]):
+        weight = {t: math.floor(1000 * math.log((2 * n + 2) / (2 * sum(t in d for d in docs) + 1))) for t in wanted}
+        scores = [(-sum(k * weight[t] * (10**9 * d[t] // (1000 * d[t] + 12 * (75 + 25 * size * n // total))) for t, k in wanted.items() if d[t]), i)
+                  for i, (d, size) in enumerate(zip(docs, sizes)) if size]
+        out += [(item, rank, i, -s) for rank, (s, i) in enumerate(sorted(x for x in scores if x[0] < 0)[:top], 1)]
+    return out
+
+
+def test_ranked_texts_equal_brute_force(spark, odd, empty, monkeypatch):
+    rng = random.Random(13)
+    texts = [" ".join(words(rng, rng.randint(0, 60), "abc")) for _ in range(700)] + ["Ärger, ärger! don't x_y 42"] * 30 + [None, "", "?!"]
+    items = [" ".join(words(rng, rng.randint(1, 12), "abc")) for _ in range(40)] + ["ÄRGER ärger 42 42 T", None, "", "...", "nowhere"]
+    wanted = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    expected = ranked(texts, items, 20)
+    for block in (ranked_search.ITEM_WORDS, 50):
+        monkeypatch.setattr(ranked_search, "ITEM_WORDS", block)
+        found = ranked_search.ranked_texts(frame(spark, texts).repartition(4), wanted)
+        assert sorted(map(tuple, found.collect())) == expected
+    rows = ranked_search.ranked_texts(odd, wanted.limit(0).union(spark.createDataFrame([(1, "same word key")], wanted.schema))).collect()
+    # "word" and each "same"; the text with "key" has no key of its own.
+    assert {r["doc_id"] for r in rows} == {4, ODD.index("same"), ODD.index("same") + 1}
+    assert ranked_search.ranked_texts(empty, wanted).count() == 0
+    assert ranked_search.ranked_texts(odd, wanted.limit(0)).columns == ["item_id", "rank", "doc_id", "score"]
