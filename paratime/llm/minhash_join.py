@@ -131,13 +131,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     hubs = met.join(degrees, "id").groupBy("bucket").agg(F.max(F.struct("degree", "id"))["id"].alias("hub"))
     pairs = stored(met.join(hubs, "bucket").where("id != hub").select("id", "hub").distinct(), "hub-pairs")
 
-    @F.arrow_udf("struct<linked:boolean,lists:int,differences:array<bigint>>")
+    @F.arrow_udf("struct<n:int,linked:boolean,lists:int,differences:array<bigint>>")
     def compare(sets: pa.Array, hubs: pa.Array) -> pa.Array:
         found = [differences(*(np.frombuffer(v.as_py(), np.uint64) for v in pair), percent) for pair in zip(sets, hubs)]
         linked, lists, values = zip(*found) if found else ((), (), ())
         return pa.StructArray.from_arrays(
-            [pa.array(linked, pa.bool_()), pa.array(lists, pa.int32()), pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64()))],
-            ["linked", "lists", "differences"])
+            [pa.array([len(v.as_py()) // 8 for v in sets], pa.int32()), pa.array(linked, pa.bool_()), pa.array(lists, pa.int32()), pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64()))],
+            ["n", "linked", "lists", "differences"])
 
     sets = whole_sets(pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct(), docs, key, text, words)
     compared = stored(
@@ -145,16 +145,21 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
         .select("id", "hub", compare("set", "hub_set").alias("found")).select("id", "hub", "found.*"), "hub-differences")
     links = compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     first = stored(components(links), "components")
-    each = compared.select("hub", "id", "lists", F.explode("differences").alias("difference"))
+    each = compared.select("hub", "id", "n", "lists", F.explode("differences").alias("difference"))
     # Rare differences first, so that few sets meet in them.
-    ranked = each.join(each.groupBy("hub", "difference").agg(F.count("*").alias("sets")), ["hub", "difference"]).groupBy("hub", "id", "lists").agg(
+    ranked = each.join(each.groupBy("hub", "difference").agg(F.count("*").alias("sets")), ["hub", "difference"]).groupBy("hub", "id", "n", "lists").agg(
         F.sort_array(F.collect_list(F.struct("sets", "difference"))).alias("ranked"))
     listed = (ranked.join(first.withColumnRenamed("node", "id"), "id", "left")
-              .select("hub", "id", F.coalesce("component", "id").alias("component"), F.explode(F.slice("ranked", F.lit(1), F.col("lists"))["difference"]).alias("difference")))
+              .select("hub", "id", "n", F.size("ranked").alias("all"), F.coalesce("component", "id").alias("component"),
+                      F.posexplode(F.slice("ranked", F.lit(1), F.col("lists"))["difference"]).alias("at", "difference")))
     several = listed.groupBy("hub", "difference").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     listed = stored(listed.join(several.select("hub", "difference"), ["hub", "difference"]), "shared-differences")
-    left, right = (listed.select("hub", "difference", F.col("id").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab")
-    more = left.join(right, ["hub", "difference"]).where("component_a < component_b").select("a", "b").distinct()
+    left, right = (listed.select("hub", "difference", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "all", "component", "at")]) for side in "ab")
+    # From the first common difference on, both must have as many left as they share.
+    shared = (F.col("all_a") + F.col("all_b") - F.lit((100 - percent) / (100 + percent)) * (F.col("n_a") + F.col("n_b"))) / 2 - 1e-6
+    more = left.join(right, ["hub", "difference"]).where(
+        (F.col("component_a") < F.col("component_b")) & (F.least(F.col("all_a") - F.col("at_a"), F.col("all_b") - F.col("at_b")) >= shared)
+    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     found = stored(components(links.unionByName(similar_pairs(stored(more, "pairs"), sets, percent))), "components")
     return with_components(signed, classes, found).select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
