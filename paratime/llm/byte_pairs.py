@@ -81,7 +81,7 @@ def _encoder(ranks):
         encoding = _encoding(ranks.value)
         ids = [encoding.encode_to_numpy(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *map(len, ids)])
-        flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint32), *ids]).view(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
 
     # Else a plan that uses the ids twice, as for decoding, may compute them twice.
@@ -133,8 +133,8 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", to: str = "token_i
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("k", "ids"))).alias("parts"))
         .select("row", F.flatten(F.col("parts.ids")).alias("found_ids"))
     )
-    whole = long.join(ids, "row").select("doc.*", "found_ids")
-    return short.unionByName(whole.withColumn(to, F.col("found_ids")).select(*short.columns))
+    return short.unionByName(long.join(ids, "row").select(
+        *[F.col("found_ids").alias(to) if c == to else F.col("doc")[c].alias(c) for c in short.columns]))
 
 
 def decode(rows: DataFrame, ranks: bytes, ids: str = "token_ids", to: str = "decoded") -> DataFrame:

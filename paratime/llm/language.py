@@ -10,7 +10,7 @@ from state and character to the next state, and one step moves all texts on.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ CHARS_PER_LANGUAGE = 40_000
 # Texts are parsed in blocks of this many characters; no phrase crosses a block end.
 BLOCK = 1024
 BLOCKS_AT_ONCE = 2048
+# A worker parses about so many characters at a time.
+CHARS_AT_ONCE = 1 << 19
 UNDETERMINED = "und"
 
 
@@ -104,7 +106,7 @@ class Parser:
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Characters of each text as parsed, and phrases by language (rows) and text."""
         points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes, owner = self.codes[points], np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        codes, owner = self.codes[points], np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
         space = self.alphabet.index(" ") + 1
         keep = np.ones(len(codes), bool)  # a run of spaces counts once
         keep[1:] = (codes[1:] != space) | (codes[:-1] != space) | (owner[1:] != owner[:-1])
@@ -136,7 +138,7 @@ class Parser:
     def known_letters(self, texts: list[str]) -> np.ndarray:
         """Share of each text's letters that occur in any labelled text."""
         codes = self.codes[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)]
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
         letters = np.bincount(owner[codes != self.alphabet.index(" ") + 1], minlength=len(texts))
         return 1 - np.bincount(owner[codes == 0], minlength=len(texts)) / np.maximum(1, letters)
 
@@ -179,6 +181,19 @@ def _fill(parts: list[str], share: int) -> Iterable[str]:
         spare = max(0, room - len(part))
 
 
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow string column, CHARS_AT_ONCE characters or one text at a time; null is empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size >= CHARS_AT_ONCE:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def identify(docs: DataFrame, parser: Parser | None, text: str = "text", to: str = "language",
              least_known: float = 0.0) -> DataFrame:
     """Add a struct of ``lang`` and ``score`` (how far the winner is ahead, 0 to 1).
@@ -192,12 +207,15 @@ def identify(docs: DataFrame, parser: Parser | None, text: str = "text", to: str
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def guess(texts: pa.Array) -> pa.Array:
-        bodies = [t or "" for t in texts.to_pylist()]
-        names, ahead = shared.value.identify(bodies)
-        if least_known > 0:
-            foreign = shared.value.known_letters(bodies) < least_known
-            names, ahead = [UNDETERMINED if f else x for x, f in zip(names, foreign)], np.where(foreign, 0.0, ahead)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(ahead)], ["lang", "score"])
+        names, ahead = [], [np.zeros(0)]
+        for bodies in portions(texts):
+            found, lead = shared.value.identify(bodies)
+            if least_known > 0:
+                foreign = shared.value.known_letters(bodies) < least_known
+                found, lead = [UNDETERMINED if f else x for x, f in zip(found, foreign)], np.where(foreign, 0.0, lead)
+            names += found
+            ahead.append(lead)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(ahead))], ["lang", "score"])
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if parser is None:

@@ -1,11 +1,12 @@
 """A bigram language model whose counts live in a log-frequency Bloom filter.
 
-Counts of word pairs are rounded down to steps of a geometric scale, and a pair
-whose count reaches step s is entered under all steps up to s. A count is read
-back by probing one step after the other until one is missing. The filter has a
-fixed greatest size and is broadcast, as are the exact counts of frequent
-words. Where the training texts have more pairs than it can hold, it has those
-from some count up; all other pairs and words are joined with the stored counts.
+Counts of words and word pairs are rounded down to steps of a geometric scale,
+and one whose count reaches step s is entered under all steps up to s. A count is
+read back by probing one step after the other until one is missing. The filter
+has a fixed greatest size and is broadcast, as are the exact counts of frequent
+words. Exact sums over single words need the other words' counts joined. Where
+the training texts have more words and pairs than the filter can hold, it has
+those from some count up, and the rest is joined with the stored counts too.
 
 Words are known by 64-bit hashes throughout.
 """
@@ -30,16 +31,16 @@ PAIR_WEIGHT = 0.2  # share of a probability that word pairs give, the rest is fr
 
 SEGMENTS = 256
 BITS_PER_ENTRY = 12
-GREATEST_BYTES = 64 << 20
-FREQUENT_WORDS = 1 << 18  # at most so many words have their exact counts broadcast
+GREATEST_BYTES = 128 << 20
+FREQUENT_WORDS = 1 << 19  # at most so many words have their exact counts broadcast
 TOKENS_AT_ONCE = 1 << 21
 
 
 def _steps() -> np.ndarray:
-    """Counts at which the scale goes up: 1, 2, 3, 4, 5, then by a quarter each."""
+    """Counts at which the scale goes up: by one up to 16, then by an eighth each."""
     steps = [1]
     while steps[-1] < 1 << 60:
-        steps.append(max(steps[-1] + 1, steps[-1] * 5 // 4))
+        steps.append(max(steps[-1] + 1, steps[-1] * 9 // 8))
     return np.array(steps)
 
 
@@ -54,7 +55,7 @@ def _place(grams: np.ndarray, step: int, size: int) -> tuple[np.ndarray, np.ndar
     bits = np.zeros(len(h), np.uint64)
     for shift in (40, 46, 52, 58):
         bits |= np.uint64(1) << ((h >> np.uint64(shift)) & np.uint64(63))
-    return (h & np.uint64(size - 1)).astype(np.int64), bits
+    return (((h & np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)).astype(np.int64), bits
 
 
 def filled_segment(grams: np.ndarray, counts: np.ndarray, size: int, first: int = 1) -> np.ndarray:
@@ -71,7 +72,8 @@ def filled_segment(grams: np.ndarray, counts: np.ndarray, size: int, first: int
 class Model:
     """The filter and its lowest step, the exact counts of frequent words, and the number of tokens and of distinct ones.
 
-    Pairs and words that only the stored counts have were seen less than ``stored_below`` times.
+    A filter from step 1 on is complete. Pairs and words that only the stored
+    counts have exactly were seen less than ``stored_below`` times.
     """
 
     segments: np.ndarray
@@ -82,12 +84,16 @@ class Model:
     tokens: int
     distinct: int
 
+    @property
+    def complete(self) -> bool:
+        return self.first == 1
+
     @property
     def denominator(self) -> float:
         return self.tokens + ADDED * (self.distinct + 1)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Rounded counts, read by probing step after step; 0 for pairs that the filter doesn't have."""
+        """Rounded counts, read by probing step after step; 0 for those that the filter doesn't have."""
         steps, left, size = np.zeros(len(grams), np.int64), np.arange(len(grams)), self.segments.shape[1]
         segment = (grams >> np.uint64(56)).astype(np.int64) * size
         flat = self.segments.ravel()
@@ -109,8 +115,8 @@ class Model:
     def pair_gains(self, tokens: np.ndarray, before: np.ndarray, single: np.ndarray, context: np.ndarray):
         """What word pairs add to log10 probabilities, and which pairs the stored counts must settle.
 
-        ``single`` and ``context`` are exact counts of each token and the one
-        before it, -1 where not known. A probability is that of the single
+        ``single`` and ``context`` are counts of each token and the one before
+        it, not above 0 where not known. A probability is that of the single
         word times 1 - PAIR_WEIGHT, times 1 + the pair's count times a factor.
         Returns the gains, the pairs' hashes, the factors (without the counts
         not known) and whether a pair is open.
@@ -120,8 +126,8 @@ class Model:
         factor = PAIR_WEIGHT / (1 - PAIR_WEIGHT) * self.denominator / (
             np.where(context > 0, context, 1) * np.where(single > 0, single + ADDED, 1))
         gains = np.where(known, np.log10(1 + factor * np.minimum(seen, np.minimum(single, context))), 0)
-        # A filter with every step has every pair, so what it misses was never seen.
-        return gains, grams, factor, np.where(seen > 0, ~known, self.first > 1)
+        # What a complete filter misses was never seen.
+        return gains, grams, factor, ~((seen > 0) & known) & (not self.complete)
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,19 +172,19 @@ def fit(grams: DataFrame) -> Model:
     # Counts below 16 are told apart, greater ones by their power of two.
     level = F.when(F.col("seen") < 16, F.col("seen")).otherwise(F.expr("shiftleft(1L, length(bin(seen)) - 1)"))
     sizes = grams.groupBy("n", level.alias("level")).agg(F.count("*").alias("grams"), F.sum("seen").alias("seen")).collect()
-    words, pairs = ([r for r in sizes if r["n"] == n] for n in (1, 2))
+    words = [r for r in sizes if r["n"] == 1]
     levels = sorted({1, *(r["level"] for r in sizes)})
     levels.append(2 * levels[-1])
     step_of = lambda count: int(np.searchsorted(STEPS, count, side="right"))
 
     def entries(lowest: int) -> int:
-        """Most entries that pairs seen ``lowest`` times or more can need."""
+        """Most entries that words and pairs seen ``lowest`` times or more can need."""
         return sum(r["grams"] * (step_of(r["level"] if r["level"] < 16 else 2 * r["level"] - 1) - step_of(lowest) + 1)
-                   for r in pairs if r["level"] >= lowest)
+                   for r in sizes if r["level"] >= lowest)
 
     lowest = next(x for x in levels if entries(x) <= GREATEST_BYTES * 8 // BITS_PER_ENTRY)
     often = next(x for x in levels if sum(r["grams"] for r in words if r["level"] >= x) <= FREQUENT_WORDS)
-    first, size = step_of(lowest), 1 << max(4, int(entries(lowest) * BITS_PER_ENTRY / 64 / SEGMENTS).bit_length())
+    first, size = step_of(lowest), 16 + math.ceil(entries(lowest) * BITS_PER_ENTRY / 64 / SEGMENTS)
 
     def fill(key: tuple, rows: pa.Table) -> pa.Table:
         part = filled_segment(rows["gram"].to_numpy().view(np.uint64), rows["seen"].to_numpy(), size, first)
@@ -186,7 +192,7 @@ def fit(grams: DataFrame) -> Model:
 
     segments = np.zeros((SEGMENTS, size), np.uint64)
     filled = (
-        grams.where((F.col("n") == 2) & (F.col("seen") >= lowest))
+        grams.where(F.col("seen") >= lowest)
         .select(F.shiftrightunsigned("gram", 56).cast("long").alias("segment"), "gram", "seen")
         .groupBy("segment").applyInArrow(fill, "segment bigint, bits binary")
     )
@@ -206,6 +212,20 @@ SCORES = ("struct<n_tokens:bigint,n_known:bigint,base_score:double,gain:double,r
           "open:array<struct<gram:bigint,factor:float,context:int,single:int>>>")
 
 
+def _open_pairs(scored: DataFrame, rare: DataFrame, counts: DataFrame) -> DataFrame:
+    """What the pairs that an incomplete filter leaves open add to each row's score."""
+    count_at = lambda place, added: F.when(place < 0, 1.0).otherwise(F.get("counts", place) + added)
+    return (
+        scored.where(F.size("found.open") > 0).select("row", "found.open").join(rare.select("row", "counts"), "row", "left")
+        .select("row", F.explode(F.transform("open", lambda x: F.struct(
+            x["gram"].alias("gram"),
+            (x["factor"] / F.nullif(count_at(x["context"], 0.0), F.lit(0.0)) / count_at(x["single"], ADDED)).cast("float").alias("factor")))).alias("pair"))
+        .select("row", "pair.*").where("factor IS NOT NULL")
+        .join(counts.where("n = 2").select("gram", "seen"), "gram")
+        .groupBy("row").agg(F.sum(F.log10(1 + F.col("factor") * F.col("seen"))).alias("more"))
+    )
+
+
 def score_texts(docs: DataFrame, grams: DataFrame, text: str = "text", to: str = "lm") -> DataFrame:
     """Add a struct of scores, given the gram counts of the training texts.
 
@@ -233,7 +253,10 @@ def score_texts(docs: DataFrame, grams: DataFrame, text: str = "text", to: str =
             # The first word follows an end; the text's own end stands for it.
             previous = np.arange(len(tokens)) - 1
             previous[ends - sizes] = ends - 1
-            gains, grams, factor, is_open = shared.value.pair_gains(tokens, before, exact, exact[previous])
+            counts = exact.astype(float)
+            if shared.value.complete:
+                counts[~known] = shared.value.counts(tokens[~known])
+            gains, grams, factor, is_open = shared.value.pair_gains(tokens, before, counts, counts[previous])
             rare = by_text(~known).astype(np.int64)
             place = np.where(known, -1, np.cumsum(~known) - 1 - (np.cumsum(rare) - rare)[owner]).astype(np.int32)
             opened.append(pa.StructArray.from_arrays(
@@ -256,25 +279,17 @@ def score_texts(docs: DataFrame, grams: DataFrame, text: str = "text", to: str =
                     .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     counts = grams.where(F.col("seen") < model.stored_below)
     seen = F.coalesce("seen", F.lit(0))
-    rare = stored(
-        scored.select("row", F.posexplode("found.rare").alias("at", "gram")).join(counts.where("n = 1").select("gram", "seen"), "gram", "left")
-        .groupBy("row").agg(
-            F.count("seen").alias("known"), F.sum(F.log10((seen + ADDED) / denominator)).alias("base"),
-            F.array_sort(F.collect_list(F.struct("at", seen.alias("seen")))).getField("seen").alias("counts")), "rare-words")
-    count_at = lambda place, added: F.when(place < 0, 1.0).otherwise(F.get("counts", place) + added)
-    pairs = (
-        scored.where(F.size("found.open") > 0).select("row", "found.open").join(rare.select("row", "counts"), "row", "left")
-        .select("row", F.explode(F.transform("open", lambda x: F.struct(
-            x["gram"].alias("gram"),
-            (x["factor"] / F.nullif(count_at(x["context"], 0.0), F.lit(0.0)) / count_at(x["single"], ADDED)).cast("float").alias("factor")))).alias("pair"))
-        .select("row", "pair.*").where("factor IS NOT NULL")
-        .join(counts.where("n = 2").select("gram", "seen"), "gram")
-        .groupBy("row").agg(F.sum(F.log10(1 + F.col("factor") * F.col("seen"))).alias("more"))
-    )
+    words = scored.select("row", F.posexplode("found.rare").alias("at", "gram")).join(counts.where("n = 1").select("gram", "seen"), "gram", "left")
+    sums = [F.count("seen").alias("known"), F.sum(F.log10((seen + ADDED) / denominator)).alias("base")]
+    if model.complete:
+        more = words.groupBy("row").agg(*sums).withColumn("more", F.lit(0.0))
+    else:
+        rare = stored(words.groupBy("row").agg(*sums, F.array_sort(F.collect_list(F.struct("at", seen.alias("seen")))).getField("seen").alias("counts")), "rare-words")
+        more = rare.drop("counts").join(_open_pairs(scored, rare, counts), "row", "full")
     found, none = F.col("found"), F.lit(0)
     base = found["base_score"] + F.coalesce("base", none)
     gain = found["gain"] + F.coalesce("more", none) + found["n_tokens"] * math.log10(1 - PAIR_WEIGHT)
-    return scored.join(rare.drop("counts"), "row", "left").join(pairs, "row", "left").select(*[F.col("doc")[c].alias(c) for c in others], F.struct(
+    return scored.join(more, "row", "left").select(*[F.col("doc")[c].alias(c) for c in others], F.struct(
         found["n_tokens"].alias("n_tokens"), (found["n_known"] + F.coalesce("known", none)).alias("n_known"),
         base.alias("base_score"), (base + gain).alias("score"), F.lit(model.tokens).cast("long").alias("train_tokens")).alias(to))
 
