@@ -29,24 +29,26 @@ END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before
 ADDED = 0.1  # added to every word count
 PAIR_WEIGHT = 0.2  # share of a probability that word pairs give, the rest is from single words
 
-SEGMENTS = 256
+SEGMENT_BITS = 14  # leading bits of a gram's hash that name its segment of the filter
 BITS_PER_ENTRY = 12
-GREATEST_BYTES = 128 << 20
+GREATEST_BYTES = 160 << 20
 FREQUENT_WORDS = 1 << 19  # at most so many words have their exact counts broadcast
 TOKENS_AT_ONCE = 1 << 21
+GRAMS_AT_ONCE = 1 << 18
 
 
-def _steps() -> np.ndarray:
-    """Counts at which the scale goes up: by one up to 16, then by an eighth each."""
-    steps = [1]
+def _steps(single: int, share: int) -> np.ndarray:
+    """Counts at which a scale goes up: by one up to ``single``, then by a ``share``-th each."""
+    steps = [*range(1, single + 1)]
     while steps[-1] < 1 << 60:
-        steps.append(max(steps[-1] + 1, steps[-1] * 9 // 8))
+        steps.append(steps[-1] + max(1, steps[-1] // share))
     return np.array(steps)
 
 
-STEPS = _steps()
+# By 1 for single words (the frequent ones aren't in the filter) and 2 for pairs.
+STEPS = {1: _steps(64, 8), 2: _steps(5, 4)}
 # A rounded count stands for the middle of its step.
-MIDDLES = np.concatenate([[0.0], np.sqrt(STEPS[:-1] * (STEPS[1:] - 1.0))])
+MIDDLES = {n: np.concatenate([[0.0], np.sqrt(s[:-1] * (s[1:] - 1.0))]) for n, s in STEPS.items()}
 
 
 def _place(grams: np.ndarray, step: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,26 +60,20 @@ def _place(grams: np.ndarray, step: int, size: int) -> tuple[np.ndarray, np.ndar
     return (((h & np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)).astype(np.int64), bits
 
 
-def filled_segment(grams: np.ndarray, counts: np.ndarray, size: int, first: int = 1) -> np.ndarray:
-    """One segment of the filter, with all steps of its grams from step ``first`` on entered."""
-    out = np.zeros(size, np.uint64)
-    reached = np.searchsorted(STEPS, counts, side="right")
-    for step in range(first, int(reached.max(initial=0)) + 1):
-        at, bits = _place(grams[reached >= step], step, size)
-        np.bitwise_or.at(out, at, bits)
-    return out
+def _segments(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
 
 
 @dataclass
 class Model:
-    """The filter and its lowest step, the exact counts of frequent words, and the number of tokens and of distinct ones.
+    """The filter and its lowest count, the exact counts of frequent words, and the number of tokens and of distinct ones.
 
-    A filter from step 1 on is complete. Pairs and words that only the stored
+    A filter from count 1 on is complete. Pairs and words that only the stored
     counts have exactly were seen less than ``stored_below`` times.
     """
 
     segments: np.ndarray
-    first: int
+    lowest: int
     stored_below: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
@@ -86,24 +82,23 @@ class Model:
 
     @property
     def complete(self) -> bool:
-        return self.first == 1
+        return self.lowest == 1
 
     @property
     def denominator(self) -> float:
         return self.tokens + ADDED * (self.distinct + 1)
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Rounded counts, read by probing step after step; 0 for those that the filter doesn't have."""
+    def counts(self, n: int, grams: np.ndarray) -> np.ndarray:
+        """Rounded counts of words or pairs, read by probing step after step; 0 for those that the filter doesn't have."""
         steps, left, size = np.zeros(len(grams), np.int64), np.arange(len(grams)), self.segments.shape[1]
-        segment = (grams >> np.uint64(56)).astype(np.int64) * size
-        flat = self.segments.ravel()
-        for step in range(self.first, len(STEPS)):
+        segment, flat = _segments(grams) * size, self.segments.ravel()
+        for step in range(_step(n, self.lowest), len(STEPS[n])):
             at, bits = _place(grams[left], step, size)
             left = left[flat[segment[left] + at] & bits == bits]
             if not len(left):
                 break
             steps[left] = step
-        return MIDDLES[steps]
+        return MIDDLES[n][steps]
 
     def exact(self, words: np.ndarray) -> np.ndarray:
         """Counts of frequent words, -1 for all others."""
@@ -122,7 +117,7 @@ class Model:
         not known) and whether a pair is open.
         """
         grams = _pairs(tokens, before)
-        seen, known = self.counts(grams), (single > 0) & (context > 0)
+        seen, known = self.counts(2, grams), (single > 0) & (context > 0)
         factor = PAIR_WEIGHT / (1 - PAIR_WEIGHT) * self.denominator / (
             np.where(context > 0, context, 1) * np.where(single > 0, single + ADDED, 1))
         gains = np.where(known, np.log10(1 + factor * np.minimum(seen, np.minimum(single, context))), 0)
@@ -130,6 +125,11 @@ class Model:
         return gains, grams, factor, ~((seen > 0) & known) & (not self.complete)
 
 
+def _step(n: int, count: int) -> int:
+    """The step that a count of words or pairs reaches."""
+    return int(np.searchsorted(STEPS[n], count, side="right"))
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of several texts, each with its end; the token before each; each text's number of tokens."""
     words, limits = hash_words(texts)
@@ -142,7 +142,7 @@ def _pairs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts of all words (``n`` = 1) and of all word pairs (``n`` = 2)."""
+    """Counts of all words (``n`` = 1) and of all word pairs (``n`` = 2), those of a filter segment together."""
     schema = pa.schema({"n": pa.int32(), "gram": pa.int64(), "seen": pa.int64()})
 
     def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,8 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
             yield from summed(parts)
 
     found = docs.select(text).mapInArrow(count, "n int, gram bigint, seen bigint")
-    return found.groupBy("n", "gram").agg(F.sum("seen").alias("seen"))
+    return (found.withColumn("segment", F.shiftrightunsigned("gram", 64 - SEGMENT_BITS).cast("int")).repartition("segment")
+            .groupBy("segment", "n", "gram").agg(F.sum("seen").alias("seen")).drop("segment"))
 
 
 def fit(grams: DataFrame) -> Model:
@@ -175,34 +176,56 @@ def fit(grams: DataFrame) -> Model:
     words = [r for r in sizes if r["n"] == 1]
     levels = sorted({1, *(r["level"] for r in sizes)})
     levels.append(2 * levels[-1])
-    step_of = lambda count: int(np.searchsorted(STEPS, count, side="right"))
+    often = next(x for x in levels if sum(r["grams"] for r in words if r["level"] >= x) <= FREQUENT_WORDS)
 
     def entries(lowest: int) -> int:
-        """Most entries that words and pairs seen ``lowest`` times or more can need."""
-        return sum(r["grams"] * (step_of(r["level"] if r["level"] < 16 else 2 * r["level"] - 1) - step_of(lowest) + 1)
-                   for r in sizes if r["level"] >= lowest)
+        """Most entries that pairs and infrequent words seen ``lowest`` times or more can need."""
+        return sum(r["grams"] * (_step(r["n"], r["level"] if r["level"] < 16 else 2 * r["level"] - 1) - _step(r["n"], lowest) + 1)
+                   for r in sizes if r["level"] >= lowest and (r["n"] == 2 or r["level"] < often))
 
     lowest = next(x for x in levels if entries(x) <= GREATEST_BYTES * 8 // BITS_PER_ENTRY)
-    often = next(x for x in levels if sum(r["grams"] for r in words if r["level"] >= x) <= FREQUENT_WORDS)
-    first, size = step_of(lowest), 16 + math.ceil(entries(lowest) * BITS_PER_ENTRY / 64 / SEGMENTS)
+    size = 16 + math.ceil(entries(lowest) * BITS_PER_ENTRY / 64 / (1 << SEGMENT_BITS))
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own: dict[int, int] = {}  # segments that the task has met, and their rows in ``bits``
+        bits, waiting = np.zeros((0, size), np.uint64), []
+
+        def enter() -> None:
+            nonlocal bits
+            rows = pa.Table.from_batches(waiting)
+            n, names, seen = (rows[c].to_numpy() for c in ("n", "gram", "seen"))
+            names = names.view(np.uint64)
+            met, place = np.unique(_segments(names), return_inverse=True)
+            for segment in met.tolist():
+                own.setdefault(segment, len(own))
+            bits = np.concatenate([bits, np.zeros((len(own) - len(bits), size), np.uint64)])
+            start = np.array([own[x] for x in met.tolist()])[place] * size
+            for kind in STEPS:
+                reached = np.where(n == kind, np.searchsorted(STEPS[kind], seen, side="right"), 0)
+                for step in range(_step(kind, lowest), int(reached.max(initial=0)) + 1):
+                    these = reached >= step
+                    at, set_bits = _place(names[these], step, size)
+                    np.bitwise_or.at(bits.reshape(-1), start[these] + at, set_bits)
+            waiting.clear()
 
-    def fill(key: tuple, rows: pa.Table) -> pa.Table:
-        part = filled_segment(rows["gram"].to_numpy().view(np.uint64), rows["seen"].to_numpy(), size, first)
-        return pa.table({"segment": [key[0].as_py()], "bits": [part.tobytes()]})
-
-    segments = np.zeros((SEGMENTS, size), np.uint64)
-    filled = (
-        grams.where(F.col("seen") >= lowest)
-        .select(F.shiftrightunsigned("gram", 56).cast("long").alias("segment"), "gram", "seen")
-        .groupBy("segment").applyInArrow(fill, "segment bigint, bits binary")
-    )
-    for row in filled.toLocalIterator():
-        segments[row["segment"]] = np.frombuffer(row["bits"], np.uint64)
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) >= GRAMS_AT_ONCE:
+                enter()
+        if waiting:
+            enter()
+        for segment, row in own.items():
+            yield pa.record_batch([pa.array([segment]), pa.array([bits[row].tobytes()])], ["segment", "bits"])
+
+    segments = np.zeros((1 << SEGMENT_BITS, size), np.uint64)
+    kept = grams.where((F.col("seen") >= lowest) & ((F.col("n") == 2) | (F.col("seen") < often)))
+    for row in kept.select("n", "gram", "seen").mapInArrow(fill, "segment bigint, bits binary").toLocalIterator():
+        segments[row["segment"]] |= np.frombuffer(row["bits"], np.uint64)
 
     frequent = grams.where((F.col("n") == 1) & (F.col("seen") >= often)).select("gram", "seen").toArrow()
     names = frequent["gram"].to_numpy().view(np.uint64)
     order = np.argsort(names)
-    return Model(segments, first, max(lowest, often), names[order], frequent["seen"].to_numpy()[order],
+    return Model(segments, lowest, max(lowest, often), names[order], frequent["seen"].to_numpy()[order],
                  sum(r["seen"] for r in words), sum(r["grams"] for r in words))
 
 
@@ -255,7 +278,7 @@ def score_texts(docs: DataFrame, grams: DataFrame, text: str = "text", to: str =
             previous[ends - sizes] = ends - 1
             counts = exact.astype(float)
             if shared.value.complete:
-                counts[~known] = shared.value.counts(tokens[~known])
+                counts[~known] = shared.value.counts(1, tokens[~known])
             gains, grams, factor, is_open = shared.value.pair_gains(tokens, before, counts, counts[previous])
             rare = by_text(~known).astype(np.int64)
             place = np.where(known, -1, np.cumsum(~known) - 1 - (np.cumsum(rare) - rare)[owner]).astype(np.int32)
