@@ -4,26 +4,27 @@ Steps: take rows of the event files the default scan reads, drop passive
 events and time the rest, take the exact 0.99 quantile of all gaps as the
 outlier cutoff, keep gaps strictly between 0 and the cutoff, parse payloads,
 and attach each event's section from the questionnaire version named in its
-export path. The windowed gaps, with the payload
-still unparsed, are stored once and read by the cutoff pass and the fact table,
-so payloads are parsed only for kept rows and each consumer reads just the
-columns it needs.
+export path. The windowed gaps, with the payload still unparsed, the cutoff and
+the fact table are each stored once for the present event files. So payloads are
+parsed only for kept rows, and however many jobs need the fact table, the log is
+timed once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from paratime.operators.events import taken_events, with_payload
 from paratime.operators.gaps import with_gaps
 from paratime.operators.quantile import DEFAULT_EXACT_LIMIT
 from paratime.operators.sections import attach_sections, with_version
 from paratime.operators.trim import keep_usable, trim_cutoff
-from paratime.session import stored
+from paratime.sources.finished import once, result_folder, stored_once
 from paratime.sources.questionnaire import lookup_map, section_map
-from paratime.sources.tables import SurveyTables
+from paratime.sources.sinks import write_tsv
+from paratime.sources.tables import PARADATA, QUESTIONNAIRES, SurveyTables
 
 ENRICHED_COLUMNS = [
     "interview__id",
@@ -66,34 +67,52 @@ def timed_events(paradata: DataFrame) -> DataFrame:
     return with_payload(with_gaps(raw))
 
 
-@dataclass
 class Enriched:
-    gaps: DataFrame
-    n: int
-    cutoff: float | None
-    kept: DataFrame
-    events: DataFrame
+    """The timed log and the fact table of one event log, each step stored in ``folder``.
+
+    A step is computed when something first asks for it, and not at all where
+    the folder has it finished.
+    """
+
+    def __init__(self, paradata: DataFrame, questionnaires: DataFrame, folder: str, exact_limit: int = DEFAULT_EXACT_LIMIT):
+        self.spark, self.folder, self.exact_limit = paradata.sparkSession, folder, exact_limit
+        self.paradata, self.questionnaires = paradata, questionnaires
+
+    @cached_property
+    def timed(self) -> DataFrame:
+        """Active events with their gaps, payloads not yet parsed.
+
+        The version is read from the export path before the shuffle, so the
+        long path string is neither shuffled nor stored.
+        """
+        taken = lambda: with_version(taken_events(self.paradata).select(*_TIMED_INPUT)).drop("export_file")
+        return stored_once(self.spark, f"{self.folder}/gaps", lambda: with_gaps(taken()))
+
+    @cached_property
+    def trim(self) -> Row:
+        """``n``, the number of gaps, and ``cutoff``, from which on they are outliers."""
+        find = lambda: self.spark.createDataFrame([trim_cutoff(self.timed, exact_limit=self.exact_limit)], "n bigint, cutoff double")
+        return stored_once(self.spark, f"{self.folder}/cutoff", find).first()
+
+    @property
+    def kept(self) -> DataFrame:
+        return with_payload(keep_usable(self.timed, self.trim["cutoff"]))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The fact table."""
+        return stored_once(self.spark, f"{self.folder}/events", lambda: attach_sections(
+            self.kept, lookup_map(section_map(self.questionnaires))))
 
     def public(self) -> DataFrame:
         return self.events.select(*ENRICHED_COLUMNS)
 
-
-def build_enriched(
-    paradata: DataFrame, questionnaires: DataFrame, exact_limit: int = DEFAULT_EXACT_LIMIT
-) -> Enriched:
-    # The windowed gaps are stored (raw payload, not yet parsed) for both passes:
-    # the cutoff and the fact table read them instead of timing the log again.
-    # The version is read from the export path before the shuffle, so the
-    # long path string is neither shuffled nor stored.
-    taken = with_version(taken_events(paradata).select(*_TIMED_INPUT)).drop("export_file")
-    raw = stored(with_gaps(taken), "event-gaps")
-    n, cutoff = trim_cutoff(raw, exact_limit=exact_limit)
-    gaps = with_payload(raw)
-    kept = with_payload(keep_usable(raw, cutoff))
-    events = attach_sections(kept, lookup_map(section_map(questionnaires)))
-    return Enriched(gaps=gaps, n=n, cutoff=cutoff, kept=kept, events=events)
+    def exported(self) -> str:
+        """The folder of the fact table as tab-separated text."""
+        return once(self.spark, f"{self.folder}/text", lambda path: write_tsv(self.public(), path))
 
 
 def enriched_from_root(spark: SparkSession, root: str) -> Enriched:
+    """The fact table that all jobs over the same event files share."""
     t = SurveyTables(spark, root)
-    return build_enriched(t.paradata, t.questionnaires)
+    return Enriched(t.paradata, t.questionnaires, result_folder(spark, "timed-log", root, [PARADATA, QUESTIONNAIRES]))

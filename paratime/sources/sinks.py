@@ -41,9 +41,14 @@ def write_result_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def in_display_order(result: DataFrame, order: list[str]) -> DataFrame:
+    """A stored result table sorted by rank (nulls last), then ``order``."""
+    return result.orderBy(F.col("rank").asc_nulls_last(), *order)
+
+
 def read_result_table(spark: SparkSession, path: str, order: list[str]) -> DataFrame:
-    """Load a stored result table sorted by rank (nulls last), then ``order``."""
-    return spark.read.parquet(path).orderBy(F.col("rank").asc_nulls_last(), *order)
+    """Load a stored result table in display order."""
+    return in_display_order(spark.read.parquet(path), order)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

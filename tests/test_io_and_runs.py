@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from paratime.functions.rules import MODULE
 from paratime.plans import events as event_jobs
-from paratime.plans import reports, runs
+from paratime.plans import pipeline, reports, runs
 from paratime.sources.export_files import discover_export_files, read_export_tree
+from paratime.sources.finished import finished_attempt, once, stored_once
 from paratime.sources.report_config import load_rules
 from paratime.sources.sinks import read_tsv, write_tsv
 from paratime.sources.tables import SurveyTables
@@ -89,21 +90,65 @@ def test_tsv_round_trip_keeps_values_and_nulls(spark):
         assert (g[3] is None and w[3] is None) or g[3] == w[3]
 
 
-def test_run_resumes_after_a_stop(spark):
-    root = sf_dir("sf0.001")
-    whole = runs.run_reports(spark, root, f"{scratch()}/whole").collect()
-    out = f"{scratch()}/resumed"
-    for step in ("enriched", "household"):
+def copied_tables(spark, folder, *names):
+    """Part files of their own, so that no other test has results of the same files."""
+    for name in names:
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_run_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    root = copied_tables(spark, tmp_path, "paradata", "questionnaires", "report_config")
+    built = []
+    record = lambda name, build: lambda *args: built.append(name) or build(*args)
+    monkeypatch.setattr(runs, "REPORT_BUILDERS", [(name, record(name, build), order) for name, build, order in runs.REPORT_BUILDERS])
+    timed = pipeline.with_gaps
+    monkeypatch.setattr(pipeline, "with_gaps", record("gaps", timed))
+    whole = runs.run_reports
+    for step in ("enriched", "household"):  # stopped twice, then called again as registered
+        monkeypatch.setattr(runs, "run_reports", lambda *args, step=step: whole(*args, stop_after=step))
         with pytest.raises(RuntimeError):
-            runs.run_reports(spark, root, out, stop_after=step)
-    resumed = runs.run_reports(spark, root, out).collect()
-    assert_rows_match(resumed, whole, ordered=True)
+            runs.duration_run(spark, root)
+    monkeypatch.setattr(runs, "run_reports", whole)
+    resumed = runs.duration_run(spark, root).collect()
+    assert built == ["gaps", "module", "household", "individual", "per_person", "question_set"]
+    assert_rows_match(runs.duration_run(spark, root).collect(), resumed, ordered=True)
+    assert runs.duration_report(spark, root).count() == len(resumed)
+    assert len(built) == 6
     module = [r for r in resumed if r["report"] == "module"]
-    assert [r["section"] for r in module] == [
-        r["section"] for r in reports.module_durations(spark, root).collect()
+    assert [tuple(r[c] for c in ("section", "med", "n_obs")) for r in module] == [
+        tuple(r[c] for c in ("section", "med", "n_obs")) for r in reports.module_durations(spark, sf_dir("sf0.001")).collect()
     ]
 
 
+def test_jobs_share_the_fact_table_until_its_input_changes(spark, tmp_path, monkeypatch):
+    root = copied_tables(spark, tmp_path, "paradata", "questionnaires", "report_config")
+    timed, calls = pipeline.with_gaps, []
+    monkeypatch.setattr(pipeline, "with_gaps", lambda df: calls.append(1) or timed(df))
+    first = reports.enriched_events(spark, root).count()
+    reports.module_durations(spark, root).collect()
+    runs.enriched_events_export(spark, root).count()
+    assert len(calls) == 1
+    spark.read.parquet(f"{root}/paradata.parquet").withColumn("interview__id", F.concat("interview__id", F.lit("x"))).write.parquet(f"{tmp_path}/more")
+    spark.read.parquet(f"{tmp_path}/more").write.mode("append").parquet(f"{root}/paradata.parquet")
+    assert reports.enriched_events(spark, root).count() == 2 * first
+    assert len(calls) == 2
+
+
+def test_an_unfinished_attempt_does_not_count(spark, tmp_path):
+    folder = str(tmp_path / "result")
+
+    def stop(path):
+        spark.range(3).write.parquet(path)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        once(spark, folder, stop)
+    assert finished_attempt(spark, folder) is None
+    assert stored_once(spark, folder, lambda: spark.range(5)).count() == 5
+    assert stored_once(spark, folder, lambda: spark.range(9)).count() == 5
+
+
 def test_report_display_rows(spark):
     stored = spark.createDataFrame(
         [("module", None, "B", 1234.5, 0.125, None, 2.0, 3, 2), ("module", None, "A", 1.0, 1.0, 1.0, 1.0, 1, 1)],

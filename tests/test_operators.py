@@ -227,7 +227,7 @@ def test_grouped_quantile_matches_brute_force(spark, limit):
         for _ in range(size):
             rows.append((g, "s", float(rng.choice([rng.randint(0, 30), rng.randint(0, 9000) / 13.0]))))
     rows.append(("c", "s", None))
-    df = spark.createDataFrame(rows, "g string, s string, v double").repartition(5).cache()
+    df = spark.createDataFrame(rows, "g string, s string, v double").repartition(5)
     for p in (0.5, 0.99):
         got = {(r["g"], r["s"]): r["q"] for r in grouped_quantile(df, ["g", "s"], "v", p, exact_limit=limit, accuracy=50).collect()}
         for g in ("a", "b", None):
