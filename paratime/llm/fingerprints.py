@@ -46,13 +46,14 @@ def fingerprints(texts: DataFrame, text: str = "text", to: str = "fingerprint")
     matter. Null, empty and blank texts have fingerprint 0.
     """
     keys = [c for c in texts.columns if c not in (text, to)]
-    hashed = texts.select(*keys, F.explode(let(
+    # The other columns travel in a struct, so none can clash with those used here.
+    hashed = texts.select(F.struct(F.lit(0), *keys).alias("row"), F.inline(let(
         F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"),
         lambda words: F.transform(words, lambda w, i: F.struct(
             F.xxhash64(w, F.get(words, i - 1)).alias("hash"), F.length(w).cast("long").alias("weight"))),
-    )).alias("_term"))
-    votes = hashed.select(*keys, "_term.hash", "_term.weight").groupBy(*keys).agg(*_votes(), F.sum("weight").alias("weight"))
-    return votes.select(*keys, _fingerprint().alias(to))
+    )))
+    votes = hashed.groupBy("row").agg(*_votes(), F.sum("weight").alias("weight"))
+    return votes.select(*[F.col("row")[c].alias(c) for c in keys], _fingerprint().alias(to))
 
 
 def likeness(a: Column, b: Column) -> Column:

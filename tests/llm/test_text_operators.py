@@ -283,6 +283,18 @@ def test_repeated_lines_equal_brute_force(spark):
         assert found[d]["removed_chunks"] == sum((d, i) in gone and (d, i - 1) not in gone for i in range(len(t)))
 
 
+def test_columns_named_like_inner_ones_stay(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(i, passage, f"k{i}", i + 10) for i in range(3)], "doc_id bigint, text string, _key string, repeated int")
+    extra = rows.withColumns({c: F.col("repeated") for c in ("id", "row", "own_id", "hash", "weight", "_term")})
+    cut = line_chunks.drop_repeated_lines(extra).orderBy("doc_id").collect()
+    assert [(r["text"], r["_key"], r["repeated"], r["row"], r["removed_chunks"]) for r in cut] == [
+        (passage, "k0", 10, 10, 0), ("", "k1", 11, 11, 1), ("", "k2", 12, 12, 1)]
+    marked = fingerprints.fingerprints(extra).orderBy("doc_id").collect()
+    assert [(r["hash"], r["weight"], r["_term"]) for r in marked] == [(i, i, i) for i in (10, 11, 12)]
+    assert len({r["fingerprint"] for r in marked}) == 1
+
+
 def test_fingerprints_follow_texts(spark, odd, empty):
     rng = random.Random(8)
     base = words(rng, 300)
