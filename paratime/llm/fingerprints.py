@@ -20,6 +20,7 @@ from paratime.session import stored
 BITS = 64
 LANES = 0x0000000100000001
 BLOCKS = 6
+QUERY_STEP = 20
 
 
 def _votes() -> list[Column]:
@@ -108,12 +109,28 @@ def with_next(rows: DataFrame, key: str, column: str, to: str) -> DataFrame:
     return dealt.unionByName(ends).withColumn(to, F.lead(column).over(order)).where("_end = 0").drop("_part", "_end")
 
 
+def near_documents(queries: DataFrame, rows: DataFrame, radius: int = 3) -> DataFrame:
+    """Each query row with the number of rows at most ``radius`` bits from it, and their smallest id.
+
+    Both tables have ``doc_id`` and ``fingerprint``. Equal fingerprints are
+    searched once, so the number of copies of a text doesn't matter. The
+    columns added are ``near_documents`` and ``near_first``; a query that is
+    among the rows counts itself.
+    """
+    groups = rows.groupBy(F.col("fingerprint").alias("near")).agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    found = near_fingerprints(queries, rows, radius).join(groups, "near").groupBy(F.col("query").alias("fingerprint")).agg(
+        F.sum("n").alias("near_documents"), F.min("first").alias("near_first"))
+    return queries.join(found, "fingerprint", "left")
+
+
 @text_job
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Per document: fingerprints of its text and of an edited text, and how alike they are.
 
     The edited text has its last quarter replaced by the beginning of the next
-    document, to show how far a fingerprint follows a change.
+    document, to show how far a fingerprint follows a change. Documents whose id
+    is divisible by QUERY_STEP are also looked up among all: ``near_documents``
+    of them, the first being ``near_first``, have nearly the same fingerprint.
     """
     docs = documents(spark, root).withColumn("text", F.coalesce("text", F.lit("")))
     edited = with_next(docs, "doc_id", "text", "next").select(
@@ -127,6 +144,10 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     each = stored(found.groupBy("doc_id", "n_chars", "edited_sha256").agg(
         by_version(False).alias("own"), by_version(True).alias("edited")), "fingerprints")
     as_text = lambda c: F.lower(F.lpad(F.hex(c), BITS // 4, "0"))
-    return with_next(each, "doc_id", "own", "next").select(
+    compared = with_next(each, "doc_id", "own", "next")
+    all_rows = each.select("doc_id", F.col("own").alias("fingerprint"))
+    near = near_documents(all_rows.where(F.col("doc_id") % QUERY_STEP == 0), all_rows).drop("fingerprint").distinct()
+    return compared.join(near, "doc_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
+        "near_documents", "near_first")

@@ -43,7 +43,7 @@ def chunks_of(text: Column) -> Column:
 
     # No line needs to count for more words than make a passage.
     words = lambda line: F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(PASSAGE_WORDS))
-    limits = lambda lines: _limits(F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, words(line)))))
+    limits = lambda lines: let(F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, words(line)))), _limits)
     rolled = lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
     return let(F.split(text, "\n"), lambda lines: let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: let(
         rolled(hashes), lambda pairs: F.transform(limits(lines), lambda run: chunk(hashes, pairs, run)))))

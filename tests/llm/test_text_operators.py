@@ -313,6 +313,11 @@ def test_near_fingerprints_equal_brute_force(spark):
     df = spark.createDataFrame([(x,) for x in rows], "fingerprint bigint")
     want = {(a, b) for a in rows for b in rows if ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
     assert {(r["query"], r["near"]) for r in fingerprints.near_fingerprints(df, df).collect()} == want
+    docs = [(i, x) for i, x in enumerate(rows + rows[:40])]
+    table = spark.createDataFrame(docs, "doc_id bigint, fingerprint bigint")
+    for r in fingerprints.near_documents(table.where("doc_id % 20 = 0"), table).collect():
+        near = [i for i, x in docs if (r["fingerprint"], x) in want]
+        assert (r["near_documents"], r["near_first"]) == (len(near), min(near))
 
 
 def test_next_row_in_key_order(spark):
