@@ -7,33 +7,68 @@ its ``_SUCCESS`` marker exists, which is what resumable runs test for.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-TSV_OPTIONS = {
-    "sep": "\t",
-    "header": "true",
-    "nullValue": "NA",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+MISSING = "NA"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# A field after its tab: quoted, with inner quotes doubled, or plain.
+FIELD = r'\t("[^"]*+(?:""[^"]*+)*+"|[^\t]*+)'
+
+
+def _as_field(df: DataFrame, name: str) -> Column:
+    """A column as text: nulls are a plain NA, and a value that reads NA is quoted to stay apart from them."""
+    kind = df.schema[name].dataType.typeName()
+    value = F.col(f"`{name}`")
+    text = F.date_format(value, TIME_FORMAT) if kind.startswith("timestamp") else value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), MISSING).when(text.rlike(r'[\t\n\r"]') | (text == MISSING), quoted).otherwise(text)
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
-    """Tab-separated text with a header, nulls as ``NA``; fields holding tabs,
-    newlines or quotes are quoted with inner quotes doubled, and empty strings
-    are written as ``""`` so they stay apart from nulls. Each task writes
-    its own part file (with its own header line) into the folder."""
-    df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    """Tab-separated text with a header, nulls as ``NA``.
+
+    Fields holding tabs, line breaks or quotes are quoted with inner quotes
+    doubled, and so is the text ``NA`` itself. Each task writes its own part
+    file, which begins with the header line; a table without rows gives an
+    empty file.
+    """
+    line = F.concat_ws("\t", *[_as_field(df, c) for c in df.columns])
+    # The low 33 bits number the rows of a task.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.lit("\t".join(df.columns) + "\n")
+    df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a folder written by :func:`write_tsv`."""
-    return spark.read.options(**TSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Read back a folder written by :func:`write_tsv`.
+
+    A line belongs to the record before it while a quote is open, so lines are
+    put in order within each part file.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("at"), "value")
+    in_file = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = F.regexp_count("value", F.lit('"'))
+    begins = (F.col("quotes") - quotes) % 2 == 0
+    records = (
+        lines.withColumn("quotes", F.sum(quotes).over(in_file))
+        .withColumn("record", F.sum(begins.cast("long")).over(in_file))
+        .where("record > 1")
+        .groupBy("file", "record")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "value")))["value"], "\n").alias("text"))
+    )
+    fields = records.select(F.regexp_extract_all(F.concat(F.lit("\t"), "text"), F.lit(FIELD), F.lit(1)).alias("fields"))
+
+    def value(i: int) -> Column:
+        field = F.col("fields")[i]
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field == MISSING, None).when(field.startswith('"'), inner).otherwise(field)
+
+    columns = StructType.fromDDL(schema)
+    return fields.select(*[value(i).cast(c.dataType).alias(c.name) for i, c in enumerate(columns)])
 
 
 def write_result_table(df: DataFrame, path: str) -> None:

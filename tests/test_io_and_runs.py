@@ -77,11 +77,18 @@ def test_tsv_round_trip_keeps_values_and_nulls(spark):
         ('say "x"', 2, "line\nbreak", 1 / 3),
         ("  padded ", 3, "ünïcode", None),
         ("", 4, "NA-like", 1e-9),
+        ("NA", 5, None, 2.0),
+        (None, 6, "NA", 2.5),
+        ('"NA"\t', 7, 'a\r\n\n"\n""', -1.0),
+        (None, 8, "", None),
+        ("x" * 50_000 + '"' * 20_000, 9, "\t", 3.0),
     ]
     schema = "s string, n bigint, t string, x double"
     df = spark.createDataFrame(rows, schema)
     path = f"{scratch()}/out"
     write_tsv(df, path)
+    written = [r["value"] for r in spark.read.text(path).collect()]
+    assert "s\tn\tt\tx" in written and '"NA"\t5\tNA\t2.0' in written and 'NA\t6\t"NA"\t2.5' in written
     back = read_tsv(spark, path, schema).collect()
     want = [tuple(r) for r in rows]
     got = sorted((tuple(r) for r in back), key=lambda r: r[1])
