@@ -17,25 +17,26 @@ SELECT interview__id, variable, "row", value, "order", timestamp_utc AS answered
 FROM r WHERE n = 1 AND event = 'AnswerSet'
 """
 
-VALIDATION_ERRORS_SQL = f"""
+VALIDATION_ERROR_SPANS_SQL = f"""
 WITH d AS ({EVENT_DEDUP_SQL}),
 p AS (SELECT *, string_split(parameters, '||') AS parts FROM d
       WHERE event IN ('QuestionDeclaredInvalid', 'QuestionDeclaredValid')),
 c AS (SELECT interview__id, parts[1] AS variable, parts[-1] AS "row", "order", timestamp_utc AS t,
              event = 'QuestionDeclaredInvalid' AS invalid
       FROM p WHERE len(parts) >= 2 AND parts[1] <> ''),
-s AS (SELECT *, lag(invalid, 1, false) OVER (PARTITION BY interview__id, variable, "row" ORDER BY "order") AS before FROM c),
-e AS (
-    SELECT s.variable, s.interview__id, s."order", s.t, arg_min(v.t, v."order") AS resolved
-    FROM s LEFT JOIN c v ON v.interview__id = s.interview__id AND v.variable = s.variable AND v."row" = s."row"
-        AND NOT v.invalid AND v."order" > s."order"
-    WHERE s.invalid AND NOT s.before
-    GROUP BY s.variable, s.interview__id, s."row", s."order", s.t
-)
+s AS (SELECT *, lag(invalid, 1, false) OVER (PARTITION BY interview__id, variable, "row" ORDER BY "order") AS before FROM c)
+SELECT s.variable, s.interview__id, s."order", s.t, arg_min(v.t, v."order") AS resolved
+FROM s LEFT JOIN c v ON v.interview__id = s.interview__id AND v.variable = s.variable AND v."row" = s."row"
+    AND NOT v.invalid AND v."order" > s."order"
+WHERE s.invalid AND NOT s.before
+GROUP BY s.variable, s.interview__id, s."row", s."order", s.t
+"""
+
+VALIDATION_ERRORS_SQL = f"""
 SELECT variable, count(*) AS errors, count(DISTINCT interview__id) AS interviews,
        count(*) FILTER (WHERE resolved IS NULL) AS unresolved,
        median((epoch_us(resolved) - epoch_us(t)) / 6e7) AS med_minutes
-FROM e GROUP BY variable
+FROM ({VALIDATION_ERROR_SPANS_SQL}) e GROUP BY variable
 """
 
 DAILY_INTERVIEW_BACKLOG_SQL = """
