@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paratime.session import checkpoint_root, stored
@@ -150,6 +150,39 @@ def exact_quantile(
         values.unpersist()
 
 
+DIGIT_BITS = 16
+
+
+def counted_order_statistic(counts: DataFrame, rank: int) -> int:
+    """The value at a zero-based rank of a table of whole numbers ``x`` that each occur ``n`` times.
+
+    The value is found 16 bits at a time, so no step orders more than 65,536 rows.
+    """
+    for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
+        so_far = F.sum("n").over(Window.orderBy("digits"))
+        found = (
+            counts.groupBy(F.shiftright("x", shift).alias("digits")).agg(F.sum("n").alias("n"))
+            .withColumn("up_to", so_far).where(F.col("up_to") > rank).orderBy("digits").first()
+        )
+        rank -= found["up_to"] - found["n"]
+        counts = counts.where(F.shiftright("x", shift) == found["digits"])
+    return found["digits"]
+
+
+def counted_quantile(counts: DataFrame, p: float, unit: float = 1.0) -> tuple[int, float | None]:
+    """``(n, quantile)`` like :func:`exact_quantile`, of the values ``x / unit`` of a table of counts.
+
+    Such tables add up: counts of new values join those of earlier ones, which aren't read again.
+    """
+    n = counts.agg(F.sum("n")).first()[0] or 0
+    if n == 0:
+        return 0, None
+    pos = (n - 1) * p
+    k = math.floor(pos)
+    lo, hi = (counted_order_statistic(counts, r) / unit for r in (k, min(k + 1, n - 1)))
+    return n, interpolate(lo, hi, pos - k)
+
+
 def approx_quantile(df: DataFrame, col: str, p: float, accuracy: int = DEFAULT_ACCURACY):
     """``(n, value)`` in one bounded-memory pass: exact count, sketch quantile."""
     values = usable_values(df, col)

@@ -1,71 +1,121 @@
-"""Incremental load of export files into a stored fact table.
-
-Files may arrive one by one in any order (late tails after the rest). Each
-delivery is stored under a batch id derived from its file name, so a file
-delivered twice rewrites the same partitions and adds nothing. Gaps are
-recomputed for the interview buckets the file touched, from every row of
-those buckets, so late events fall into their interview's order and gaps
-span the boundary; the cutoff and the fact table are then refreshed over all
-gaps. Every step rewrites whole folders or partitions, so a delivery stopped
-part way can simply be repeated.
+"""A stored fact table that is kept current as export files arrive.
+
+Files may arrive one by one in any order, late tails after the rest. A delivery
+only adds files to the store, under a name of its own:
+
+* the rows of the new files;
+* the interviews they touch, which tell later deliveries where to look;
+* all timed events of these interviews, as a new version that takes the place of
+  earlier ones, so that late events fall into their interview's order;
+* how often each gap length now occurs, from which the outlier cutoff follows
+  without another pass over all gaps.
+
+A ledger names the delivery last. What a stopped one left behind is never read,
+and the same files can be delivered again: those that are done add nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paratime.functions.paths import is_late
-from paratime.operators.events import RAW_COLUMNS
-from paratime.operators.sections import attach_sections, with_version
-from paratime.operators.trim import keep_usable, trim_cutoff
+from paratime.operators.events import RAW_COLUMNS, taken_events
+from paratime.operators.gaps import MICROS_PER_MINUTE
+from paratime.operators.quantile import counted_quantile
+from paratime.operators.sections import attach_sections
+from paratime.operators.trim import TRIM_QUANTILE, keep_usable
 from paratime.plans.pipeline import ENRICHED_COLUMNS
 from paratime.plans.runs import ENRICHED_SCHEMA
-from paratime.session import new_work_folder, survey_job
+from paratime.session import survey_job
+from paratime.sources.finished import result_folder
 from paratime.sources.questionnaire import lookup_map, section_map
-from paratime.sources.sinks import is_complete
-from paratime.sources.tables import SurveyTables
-from paratime.streaming.event_stream import DEFAULT_BUCKETS, EventStore, bucket_of, gaps_of
+from paratime.sources.tables import PARADATA, QUESTIONNAIRES, SurveyTables
+from paratime.streaming.event_stream import PARADATA_SCHEMA, gaps_of
+
+SCHEMAS = {
+    "files": "export_file string",
+    "rows": PARADATA_SCHEMA,
+    "interviews": "interview__id string",
+    "events": ENRICHED_SCHEMA + ", elapsed_us bigint",
+    "gap_counts": "x bigint, n bigint",
+}
+
 
 class IncrementalLoader:
-    def __init__(self, spark: SparkSession, store_dir: str, questionnaires: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS):
+    """The store in ``store_dir``, a shared folder. One loader at a time may deliver to it.
+
+    Events get their sections from ``questionnaires`` when they are delivered.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str, questionnaires: DataFrame):
         self.spark = spark
-        self.store = EventStore(spark, store_dir, buckets)
+        self.store_dir = store_dir.rstrip("/")
         self.lookup = lookup_map(section_map(questionnaires))
 
-    @property
-    def fact_path(self) -> str:
-        return self.store.path("enriched")
+    def deliveries(self) -> list[str]:
+        """Names of the finished deliveries, in their order."""
+        try:
+            ledger = self.spark.read.schema("delivery string").parquet(f"{self.store_dir}/ledger")
+            return sorted(r["delivery"] for r in ledger.collect())
+        except AnalysisException:
+            return []
+
+    def _read(self, table: str, deliveries: list[str]) -> DataFrame:
+        schema = f"{SCHEMAS[table]}, delivery string"
+        if not deliveries:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).parquet(f"{self.store_dir}/{table}")
+        return stored.where(F.col("delivery").isin(deliveries))
+
+    def _write(self, table: str, delivery: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.store_dir}/{table}/delivery={delivery}")
+        return self._read(table, [delivery])
 
     def deliver(self, rows: DataFrame) -> None:
-        """Merge the rows of one or more export files and refresh the fact table."""
-        tagged = rows.select(*RAW_COLUMNS).withColumns(
-            {
-                "bucket": bucket_of(F.col("interview__id"), self.store.buckets),
-                "batch": F.xxhash64("export_file"),
-            }
-        ).persist()
-        touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
-        if not touched:
-            tagged.unpersist()
+        """Take in the rows of one or more whole export files."""
+        done = self.deliveries()
+        name = f"{len(done):09}-{uuid.uuid4().hex}"
+        files = self._write("files", name, rows.select("export_file").distinct().join(
+            self.done_files(), "export_file", "left_anti"))
+        if files.isEmpty():
             return
-        self.store._overwrite_partitions(tagged, "raw", "bucket", "batch")
-        tagged.unpersist()
-        self.store.refresh("gaps", touched, gaps_of)
-        gaps = with_version(self.store.table("gaps"))
-        _, cutoff = trim_cutoff(gaps)
-        fact = attach_sections(keep_usable(gaps, cutoff), self.lookup)
-        fact.write.mode("overwrite").parquet(self.fact_path)
+        new = self._write("rows", name, taken_events(rows.select(*RAW_COLUMNS)).join(
+            files.select("export_file"), "export_file", "left_semi").select(*RAW_COLUMNS))
+        touched = self._write("interviews", name, new.select("interview__id").distinct()).select("interview__id")
+
+        # Only the deliveries that hold these interviews are read again.
+        versions = self._read("interviews", done).join(touched, "interview__id", "left_semi")
+        held = [r["delivery"] for r in versions.select("delivery").distinct().collect()]
+        latest = versions.groupBy("interview__id").agg(F.max("delivery").alias("delivery"))
+        replaced = self._read("events", held).join(latest, ["interview__id", "delivery"], "left_semi")
+        whole = self._read("rows", held).join(touched, "interview__id", "left_semi").unionByName(new)
+        events = self._write("events", name, attach_sections(gaps_of(whole), self.lookup).select(*ENRICHED_COLUMNS, "elapsed_us"))
+
+        changes = [self._read("gap_counts", done[-1:]).select("x", "n")] + [
+            df.where("elapsed_us IS NOT NULL").groupBy(F.col("elapsed_us").alias("x")).agg((sign * F.count(F.lit(1))).alias("n"))
+            for df, sign in ((replaced, -1), (events, 1))]
+        counts = changes[0].unionByName(changes[1]).unionByName(changes[2])
+        self._write("gap_counts", name, counts.groupBy("x").agg(F.sum("n").alias("n")).where("n > 0"))
+        self.spark.range(1, numPartitions=1).select(F.lit(name).alias("delivery")).write.mode("append").parquet(
+            f"{self.store_dir}/ledger")
 
     def done_files(self) -> DataFrame:
-        """Export files merged so far."""
-        return self.store.raw().select("export_file").distinct()
+        """Export files taken in so far."""
+        return self._read("files", self.deliveries()).select("export_file")
 
     def fact(self) -> DataFrame:
-        if not is_complete(self.spark, self.fact_path):
-            return self.spark.createDataFrame([], ENRICHED_SCHEMA)
-        return self.spark.read.parquet(self.fact_path)
+        """The fact table: each interview's latest version, without the gaps that are outliers now."""
+        done = self.deliveries()
+        _, cutoff = counted_quantile(self._read("gap_counts", done[-1:]), TRIM_QUANTILE, float(MICROS_PER_MINUTE))
+        versions = self._read("interviews", done)
+        latest = versions.groupBy("interview__id").agg(F.max("delivery").alias("latest"))
+        replaced = versions.join(latest, "interview__id").where("delivery < latest").select("interview__id", "delivery")
+        usable = keep_usable(self._read("events", done), cutoff)
+        return usable.join(replaced, ["interview__id", "delivery"], "left_anti").select(*ENRICHED_COLUMNS)
 
 
 @survey_job
@@ -73,13 +123,11 @@ def incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the export files in their two arrival waves (regular files, then
     the late tails) and return the stored fact table.
 
-    Each delivery refreshes the exact cutoff and the fact table over all gaps,
-    so deliveries are whole waves of files, not single files: the work grows
-    with the number of waves, not with the number of files.
+    Called again after a stop, it goes on with the files that are not done.
     """
     t = SurveyTables(spark, root)
-    loader = IncrementalLoader(spark, new_work_folder(spark, "incremental"), t.questionnaires)
+    loader = IncrementalLoader(spark, result_folder(spark, "deliveries", root, [PARADATA, QUESTIONNAIRES]), t.questionnaires)
     late = is_late(F.col("export_file"))
     loader.deliver(t.paradata.where(~late))
     loader.deliver(t.paradata.where(late))
-    return loader.fact().select(*ENRICHED_COLUMNS)
+    return loader.fact()

@@ -228,6 +228,44 @@ def test_incremental_load_any_order_and_repeats(spark):
     assert loader.done_files().count() == len(files)
 
 
+def test_stopped_delivery_loses_nothing_and_rewrites_no_other_interview(spark, monkeypatch):
+    root = sf_dir("sf0.001")
+    t = SurveyTables(spark, root)
+    loader = IncrementalLoader(spark, scratch(), t.questionnaires)
+    some = t.paradata.where(F.col("export_file").endswith("paradata.tab"))
+    # One interview's later half arrives in a file of its own.
+    split = some.agg(F.min("interview__id")).first()[0]
+    is_tail = (F.col("interview__id") == split) & (F.col("order") > 40)
+    tail = some.where(is_tail).withColumn("export_file", F.regexp_replace("export_file", "paradata.tab$", "late/paradata.tab"))
+    loader.deliver(some.where(~is_tail))
+    before = loader.fact().collect()
+
+    write_table = loader._write
+
+    def stop_at_counts(table, *args):
+        if table == "gap_counts":
+            raise RuntimeError("stopped")
+        return write_table(table, *args)
+
+    monkeypatch.setattr(loader, "_write", stop_at_counts)
+    with pytest.raises(RuntimeError):
+        loader.deliver(tail)
+    monkeypatch.undo()
+    assert_rows_match(loader.fact().collect(), before)
+
+    loader.deliver(tail)
+    rewritten = loader._read("events", loader.deliveries()[-1:]).select("interview__id").distinct().collect()
+    assert [r[0] for r in rewritten] == [split]
+    whole = IncrementalLoader(spark, scratch(), t.questionnaires)
+    whole.deliver(some.where(~is_tail).unionByName(tail))
+    assert_rows_match(loader.fact().collect(), whole.fact().collect())
+
+
+def test_empty_store_has_no_facts(spark):
+    loader = IncrementalLoader(spark, scratch(), SurveyTables(spark, sf_dir("sf0.001")).questionnaires)
+    assert loader.fact().collect() == [] and loader.done_files().collect() == []
+
+
 def _hourly_exact(root: str):
     from paratime.plans import rules_sql
     from tests.conftest import duck_for

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paratime.functions.payload import payload_columns
 from paratime.functions.roster import person_id
 from paratime.operators.gaps import with_gaps
-from paratime.operators.quantile import exact_quantile, order_statistics, usable_values
+from paratime.operators.quantile import counted_quantile, exact_quantile, order_statistics, usable_values
 from paratime.operators.sequence import with_previous, with_running
 from paratime.operators.trim import keep_usable
 from paratime.sources.questionnaire import questionnaire_nodes, section_map_from_nodes
@@ -407,3 +407,14 @@ def test_session_sizing_follows_the_log_but_not_a_user_setting(spark, monkeypatc
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("p", [0.0, 0.5, 0.99, 1.0])
+def test_quantile_of_counts_equals_that_of_values(spark, p):
+    """Negative, repeated and very large values, counted."""
+    pick = random.Random(5)
+    values = [pick.choice([-1, 1]) * pick.randrange(1 << pick.randrange(1, 60)) for _ in range(500)] + [7] * 100 + [-(1 << 62), 1 << 62]
+    df = spark.createDataFrame([(v,) for v in values], "x bigint")
+    n, got = counted_quantile(df.groupBy("x").agg(F.count("*").alias("n")), p)
+    assert n == len(values) and math.isclose(got, type7(values, p), rel_tol=1e-12)
+    assert counted_quantile(df.where("false").withColumn("n", F.lit(1)), p) == (0, None)
