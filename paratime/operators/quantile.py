@@ -28,7 +28,7 @@ from paratime.session import checkpoint_root, stored
 
 DEFAULT_EXACT_LIMIT = 2_000_000
 DEFAULT_ACCURACY = 10_000
-MAX_ROUNDS = 12
+MAX_ACCURACY = 2**31 - 1  # the largest the sketch takes
 
 
 def usable_values(df: DataFrame, col: str) -> DataFrame:
@@ -67,7 +67,7 @@ def order_statistics(
     hi: float | None = None
     offset = 0
     m = n
-    for _ in range(MAX_ROUNDS):
+    while True:  # every round leaves fewer values
         sub = values.where(_in_bounds(lo, hi))
         if m <= exact_limit:
             # Sorted in one task (bounded by the checked count); only the
@@ -121,9 +121,8 @@ def order_statistics(
         new_hi, keep_to = above[0] if above else (hi, m)
         new_m = keep_to - drop_low
         if new_m * 2 > m:
-            accuracy *= 10
+            accuracy = min(accuracy * 10, MAX_ACCURACY)
         lo, hi, offset, m = new_lo, new_hi, offset + drop_low, new_m
-    raise RuntimeError("exact quantile search did not converge")
 
 
 def exact_quantile(
@@ -211,7 +210,6 @@ def grouped_quantile(
     p: float,
     exact_limit: int = DEFAULT_EXACT_LIMIT,
     accuracy: int = DEFAULT_ACCURACY,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Exact type-7 quantile of ``value`` per group, with bounded task memory.
 
@@ -257,7 +255,7 @@ def grouped_quantile(
     state_cols = ["_g", "which", "rank", "lo", "hi", "offset", "m"]
     checkpoint_root(df.sparkSession)
     resolved = []
-    for _ in range(max_rounds):
+    while True:  # every round leaves out the pivots at least
         # The state is small (two rows per large group); checkpointing it
         # keeps each round's plan short instead of nesting every earlier round.
         state = state.checkpoint()
@@ -318,8 +316,6 @@ def grouped_quantile(
             .alias("m"),
             F.when(on_lo, F.col("plo")).when(on_hi, F.col("phi")).alias("v"),
         )
-    else:
-        raise RuntimeError("grouped quantile search did not converge")
 
     found = resolved[0]
     for part in resolved[1:]:
