@@ -111,6 +111,16 @@ def _signed(docs: DataFrame, key: str, text: str, words: int, size: int) -> Data
     return docs.select(F.col(key).alias("id"), sign(text).alias("s")).select("id", "s.*")
 
 
+def with_count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The rows with the number of rows that have the same keys.
+
+    The planner doesn't know how many rows an explode makes. It would take their
+    table for small and gather it on the driver to broadcast it. So this and the
+    other joins of such rows are merge joins, which keep them on the executors.
+    """
+    return rows.join(rows.groupBy(*keys).agg(F.count("*").alias(name)).hint("merge"), keys)
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 85) -> DataFrame:
     """Components of texts linked by a Jaccard similarity of ``percent`` or more.
 
@@ -125,11 +135,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     classes = first_of_equal(signed)
     distinct = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     entries = distinct.select("id", F.explode(buckets("signature")).alias("bucket"))
-    met = stored(entries.join(entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), "bucket"), "buckets")
+    met = stored(with_count(entries, ["bucket"], "texts").where("texts > 1"), "buckets")
     # The text that others were copied from shares more with each of them than they do with one another.
     degrees = met.groupBy("id").agg(F.sum(F.log2("texts")).alias("degree"))
-    hubs = met.join(degrees, "id").groupBy("bucket").agg(F.max(F.struct("degree", "id"))["id"].alias("hub"))
-    pairs = stored(met.join(hubs, "bucket").where("id != hub").select("id", "hub").distinct(), "hub-pairs")
+    hubs = met.join(degrees.hint("merge"), "id").groupBy("bucket").agg(F.max(F.struct("degree", "id"))["id"].alias("hub"))
+    pairs = stored(met.join(hubs.hint("merge"), "bucket").where("id != hub").select("id", "hub").distinct(), "hub-pairs")
 
     @F.arrow_udf("struct<n:int,linked:boolean,lists:int,differences:array<bigint>>")
     def compare(sets: pa.Array, hubs: pa.Array) -> pa.Array:
@@ -147,17 +157,17 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     first = stored(components(links), "components")
     each = compared.select("hub", "id", "n", "lists", F.explode("differences").alias("difference"))
     # Rare differences first, so that few sets meet in them.
-    ranked = each.join(each.groupBy("hub", "difference").agg(F.count("*").alias("sets")), ["hub", "difference"]).groupBy("hub", "id", "n", "lists").agg(
+    ranked = with_count(each, ["hub", "difference"], "sets").groupBy("hub", "id", "n", "lists").agg(
         F.sort_array(F.collect_list(F.struct("sets", "difference"))).alias("ranked"))
-    listed = (ranked.join(first.withColumnRenamed("node", "id"), "id", "left")
+    listed = (ranked.join(first.withColumnRenamed("node", "id").hint("merge"), "id", "left")
               .select("hub", "id", "n", F.size("ranked").alias("all"), F.coalesce("component", "id").alias("component"),
                       F.posexplode(F.slice("ranked", F.lit(1), F.col("lists"))["difference"]).alias("at", "difference")))
     several = listed.groupBy("hub", "difference").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    listed = stored(listed.join(several.select("hub", "difference"), ["hub", "difference"]), "shared-differences")
+    listed = stored(listed.join(several.select("hub", "difference").hint("merge"), ["hub", "difference"]), "shared-differences")
     left, right = (listed.select("hub", "difference", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "all", "component", "at")]) for side in "ab")
     # From the first common difference on, both must have as many left as they share.
     shared = (F.col("all_a") + F.col("all_b") - F.lit((100 - percent) / (100 + percent)) * (F.col("n_a") + F.col("n_b"))) / 2 - 1e-6
-    more = left.join(right, ["hub", "difference"]).where(
+    more = left.join(right.hint("merge"), ["hub", "difference"]).where(
         (F.col("component_a") < F.col("component_b")) & (F.least(F.col("all_a") - F.col("at_a"), F.col("all_b") - F.col("at_b")) >= shared)
     ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     found = stored(components(links.unionByName(similar_pairs(stored(more, "pairs"), sets, percent))), "components")

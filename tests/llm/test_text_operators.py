@@ -396,6 +396,13 @@ def jaccard_groups(texts, n, percent):
     return [len(s) for s in sets], group
 
 
+def test_exploded_rows_are_counted_without_a_broadcast(spark):
+    rows = spark.range(100).select("id", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("bucket"))
+    counted = minhash_join.with_count(rows, ["bucket"], "texts")
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert counted.where("texts = 100").count() == 500
+
+
 def test_near_copies_equal_brute_force(spark, odd, empty):
     rng = random.Random(11)
     base = words(rng, 120)
