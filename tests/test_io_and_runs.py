@@ -18,6 +18,7 @@ from paratime.sources.report_config import load_rules
 from paratime.sources.sinks import read_tsv, write_tsv
 from paratime.sources.tables import SurveyTables
 from paratime.streaming import jobs as stream_jobs
+from paratime.streaming.event_stream import EventStore
 from paratime.streaming.incremental import IncrementalLoader
 from tests.conftest import assert_rows_match, sf_dir
 
@@ -201,6 +202,29 @@ def test_streaming_gaps_resume_and_match_batch(spark):
     assert_rows_match(got, want)
 
 
+def test_a_batch_rewrites_only_the_interviews_it_touches(spark):
+    src = scratch()
+    log = SurveyTables(spark, sf_dir("sf0.001")).paradata
+    last = log.where("event = 'AnswerSet'").agg(F.max("interview__id")).first()[0]
+    is_tail = (F.col("interview__id") == last) & (F.col("order") > 40)
+    log.where(~is_tail).coalesce(1).write.parquet(f"{src}/1")
+    base = scratch()
+    args = (spark, f"{src}/*", f"{base}/state", f"{base}/ckpt")
+    stream_jobs.stream_event_gaps(*args)
+    log.where(is_tail).coalesce(1).write.parquet(f"{src}/2")
+    got = stream_jobs.stream_event_gaps(*args).collect()
+    assert_rows_match(got, event_jobs.active_event_gaps(spark, sf_dir("sf0.001")).collect())
+    store = EventStore(spark, f"{base}/state")
+    rewritten = store.read("gaps", store.done[1:]).select("interview__id").distinct().collect()
+    assert [r[0] for r in rewritten] == [last]
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark):
+    src, base = _split_into_files(spark, sf_dir("sf0.001"), 3), scratch()
+    stream_jobs.stream_interview_sessions(spark, src, f"{base}/state", f"{base}/ckpt", bytes_per_trigger=1 << 30)
+    assert len(EventStore(spark, f"{base}/state").done) == 1
+
+
 def test_streaming_module_durations_match_batch(spark):
     root = sf_dir("sf0.001")
     src = _split_into_files(spark, root, 2)
