@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from paratime.functions.payload import payload_columns
 from paratime.functions.roster import person_id
+from paratime.operators.events import dedup_events
 from paratime.operators.gaps import with_gaps
 from paratime.operators.quantile import counted_quantile, exact_quantile, order_statistics, usable_values
 from paratime.operators.sequence import with_previous, with_running
 from paratime.operators.trim import keep_usable
 from paratime.sources.questionnaire import questionnaire_nodes, section_map_from_nodes
+from paratime.sources.tables import SurveyTables
 from tests.conftest import sf_dir
 
 
@@ -418,3 +420,9 @@ def test_quantile_of_counts_equals_that_of_values(spark, p):
     n, got = counted_quantile(df.groupBy("x").agg(F.count("*").alias("n")), p)
     assert n == len(values) and math.isclose(got, type7(values, p), rel_tol=1e-12)
     assert counted_quantile(df.where("false").withColumn("n", F.lit(1)), p) == (0, None)
+
+
+def test_dedup_sorts_nothing_before_its_shuffle(spark):
+    log = SurveyTables(spark, sf_dir("sf0.001")).paradata
+    plan = dedup_events(log)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
