@@ -377,8 +377,8 @@ def test_shuffle_partitions_scale_with_the_log():
     mib = 1024 * 1024
     assert shuffle_partitions_for(0, 64) == 64
     assert shuffle_partitions_for(10 * mib, 8) == 8
-    # One partition per 128 MiB of shuffled data, taken as twice the Parquet bytes.
-    assert shuffle_partitions_for(1024 * 1024 * mib, 8000) == 16384
+    # One partition per 128 MiB of rows in memory, taken as 32 times the Parquet bytes.
+    assert shuffle_partitions_for(100 * 1024 * mib, 8000) == 25600
     assert shuffle_partitions_for(100 * 10**12, 8000) == MAX_SHUFFLE_PARTITIONS
 
 
@@ -403,9 +403,12 @@ def test_session_sizing_follows_the_log_but_not_a_user_setting(spark, monkeypatc
             monkeypatch.setattr(session, "shuffle_partitions_for", lambda *_: wanted)
             session.size_shuffle_partitions(spark, sf_dir("sf0.001"))
             assert spark.conf.get(width) == str(wanted)
-        spark.conf.set(width, "77")
-        session.size_shuffle_partitions(spark, sf_dir("sf0.001"))
-        assert spark.conf.get(width) == "77"
+        # A user's count stays unless the log needs more.
+        for wanted, width_then in ((77, "77"), (12, "77"), (5000, "5000")):
+            monkeypatch.setattr(session, "shuffle_partitions_for", lambda *_: wanted)
+            spark.conf.set(width, "77")
+            session.size_shuffle_partitions(spark, sf_dir("sf0.001"))
+            assert spark.conf.get(width) == width_then
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
