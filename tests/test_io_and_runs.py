@@ -98,6 +98,17 @@ def test_tsv_round_trip_keeps_values_and_nulls(spark):
         assert (g[3] is None and w[3] is None) or g[3] == w[3]
 
 
+def test_only_records_of_several_lines_are_shuffled_when_read_back(spark):
+    """Made-up values: one with line breaks among many without, and one that reads like the header."""
+    rows = [(f"id{i}", f"text {i}") for i in range(2000)] + [("broken", 'a\n"b"\ns\tt'), ("s", "t")]
+    df = spark.createDataFrame(rows, "s string, t string")
+    path = f"{scratch()}/out"
+    write_tsv(df, path)
+    files = spark.read.text(path, wholetext=True).where("value LIKE '%broken%'").collect()
+    assert [r["value"] for r in files] == ['s\tt\nbroken\t"a\n""b""\ns\tt"\n']
+    assert sorted(tuple(r) for r in read_tsv(spark, path, "s string, t string").collect()) == sorted(rows)
+
+
 def copied_tables(spark, folder, *names):
     """Part files of their own, so that no other test has results of the same files."""
     for name in names:
