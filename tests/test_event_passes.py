@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from paratime.plans.behaviour import change_rates
+from pyspark.sql import functions as F
+
+from paratime.plans.behaviour import change_rates, pauses
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pauses_over_block_borders_from_one_pass(spark):
+    """Invented log: pauses inside a block, over a border and before another event."""
+    names = ["Paused", "Resumed", "AnswerSet", "Paused", "Resumed", "Paused", "AnswerSet", "Resumed", "Paused"]
+    rows = [("A", i, name, f"2024-01-01 10:{i * i:02}:00") for i, name in enumerate(names[:8])] + [("B", 5, "Completed", "2024-01-01 10:00:00")]
+    log = spark.createDataFrame(rows, "interview__id string, order bigint, event string, at string").select(
+        "interview__id", "order", "event", F.col("at").cast("timestamp_ntz").alias("timestamp_utc"))
+    for bits in (0, 1, 2, 16):
+        got = pauses(log, bits)
+        assert "Join" not in plan_of(got)
+        assert sorted(map(tuple, got.collect())) == [("A", 3, 8.0), ("B", 0, 0.0)]
+
+
 def test_change_rates_from_one_pass(spark):
     rows = [("A", "AnswerSet", "q", None), ("A", "AnswerSet", "q", None), ("B", "AnswerSet", "q", "1"), ("B", "AnswerSet", "q", "2"),
             ("B", "CommentSet", "q", "2"), ("A", "AnswerRemoved", "r", None), ("A", "QuestionEnabled", "s", None), ("A", "AnswerSet", None, None)]
