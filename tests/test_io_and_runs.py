@@ -154,6 +154,14 @@ def test_jobs_share_the_fact_table_until_its_input_changes(spark, tmp_path, monk
     assert len(calls) == 2
 
 
+def test_stored_facts_hold_nothing_that_follows_from_other_columns(spark, tmp_path):
+    root = copied_tables(spark, tmp_path, "paradata", "questionnaires")
+    log = pipeline.enriched_from_root(spark, root)
+    assert {"elapsed_min", "variable", "value", "row"} <= set(log.events.columns)
+    stored = spark.read.option("mergeSchema", "true").parquet(finished_attempt(spark, f"{log.folder}/events"))
+    assert "elapsed_us" in stored.columns and not {"parameters", "elapsed_min"} & set(stored.columns)
+
+
 def test_an_unfinished_attempt_does_not_count(spark, tmp_path):
     folder = str(tmp_path / "result")
 
