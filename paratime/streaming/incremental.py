@@ -3,7 +3,7 @@
 Files may arrive one by one in any order, late tails after the rest. A delivery
 only adds files to the store, under a name of its own:
 
-* the rows of the new files;
+* the rows of the new files that count for timing (others are dropped before it);
 * the interviews they touch, which tell later deliveries where to look;
 * all timed events of these interviews, as a new version that takes the place of
   earlier ones, so that late events fall into their interview's order;
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paratime.functions.paths import is_late
-from paratime.operators.events import RAW_COLUMNS, taken_events
-from paratime.operators.gaps import MICROS_PER_MINUTE
+from paratime.operators.events import RAW_COLUMNS, event_class, taken_events, with_payload
+from paratime.operators.gaps import MICROS_PER_MINUTE, with_gaps
 from paratime.operators.quantile import counted_quantile
-from paratime.operators.sections import attach_sections
+from paratime.operators.sections import attach_sections, with_version
 from paratime.operators.trim import TRIM_QUANTILE, keep_usable
 from paratime.plans.pipeline import ENRICHED_COLUMNS
 from paratime.plans.runs import ENRICHED_SCHEMA
@@ -34,7 +34,7 @@ from paratime.session import survey_job
 from paratime.sources.finished import result_folder
 from paratime.sources.questionnaire import lookup_map, section_map
 from paratime.sources.tables import PARADATA, QUESTIONNAIRES, SurveyTables
-from paratime.streaming.event_stream import PARADATA_SCHEMA, gaps_of
+from paratime.streaming.event_stream import PARADATA_SCHEMA
 
 SCHEMAS = {
     "files": "export_file string",
@@ -83,7 +83,8 @@ class IncrementalLoader:
             self.done_files(), "export_file", "left_anti"))
         if files.isEmpty():
             return
-        new = self._write("rows", name, taken_events(rows.select(*RAW_COLUMNS)).join(
+        timing = taken_events(rows.select(*RAW_COLUMNS)).where(event_class(F.col("event")).isNotNull())
+        new = self._write("rows", name, timing.join(
             files.select("export_file"), "export_file", "left_semi").select(*RAW_COLUMNS))
         touched = self._write("interviews", name, new.select("interview__id").distinct()).select("interview__id")
 
@@ -93,7 +94,10 @@ class IncrementalLoader:
         latest = versions.groupBy("interview__id").agg(F.max("delivery").alias("delivery"))
         replaced = self._read("events", held).join(latest, ["interview__id", "delivery"], "left_semi")
         whole = self._read("rows", held).join(touched, "interview__id", "left_semi").unionByName(new)
-        events = self._write("events", name, attach_sections(gaps_of(whole), self.lookup).select(*ENRICHED_COLUMNS, "elapsed_us"))
+        # The version takes the place of the long export path before the log is shuffled.
+        timed = with_payload(with_gaps(with_version(whole).select(
+            "interview__id", "order", "event", "timestamp_utc", "parameters", "questionnaire_version")))
+        events = self._write("events", name, attach_sections(timed, self.lookup).select(*ENRICHED_COLUMNS, "elapsed_us"))
 
         changes = [self._read("gap_counts", done[-1:]).select("x", "n")] + [
             df.where("elapsed_us IS NOT NULL").groupBy(F.col("elapsed_us").alias("x")).agg((sign * F.count(F.lit(1))).alias("n"))

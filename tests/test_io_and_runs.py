@@ -304,6 +304,14 @@ def test_stopped_delivery_loses_nothing_and_rewrites_no_other_interview(spark, m
     assert_rows_match(loader.fact().collect(), whole.fact().collect())
 
 
+def test_incremental_load_keeps_no_events_that_timing_drops(spark):
+    t = SurveyTables(spark, sf_dir("sf0.001"))
+    loader = IncrementalLoader(spark, scratch(), t.questionnaires)
+    loader.deliver(t.paradata)
+    kept = {r[0] for r in loader._read("rows", loader.deliveries()).select("event").distinct().collect()}
+    assert "AnswerSet" in kept and not kept & {"VariableSet", "QuestionEnabled", "QuestionDeclaredValid"}
+
+
 def test_empty_store_has_no_facts(spark):
     loader = IncrementalLoader(spark, scratch(), SurveyTables(spark, sf_dir("sf0.001")).questionnaires)
     assert loader.fact().collect() == [] and loader.done_files().collect() == []
