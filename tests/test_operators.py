@@ -394,7 +394,7 @@ def test_session_sizing_follows_the_log_but_not_a_user_setting(spark, monkeypatc
     from paratime import session
 
     width = "spark.sql.shuffle.partitions"
-    touched = [width, session.SIZED_CONF, "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    touched = [width, session.SIZED_CONF, "spark.sql.adaptive.advisoryPartitionSizeInBytes", session.SPLIT_CONF]
     before = {key: spark.conf.get(key, None) for key in touched}
     monkeypatch.setattr(spark.sparkContext, "master", "cluster")
     try:
@@ -414,6 +414,18 @@ def test_session_sizing_follows_the_log_but_not_a_user_setting(spark, monkeypatc
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def test_file_splits_hold_no_more_rows_than_a_task_has_room_for(spark, monkeypatch):
+    from paratime import session
+
+    own = spark.newSession()
+    monkeypatch.setattr(own.sparkContext, "master", "cluster")
+    session.size_shuffle_partitions(own, sf_dir("sf0.001"))
+    assert int(own.conf.get(session.SPLIT_CONF)) * session.SCAN_EXPANSION == session.TASK_BYTES
+    own.conf.set(session.SPLIT_CONF, "1234567")
+    session.size_shuffle_partitions(own, sf_dir("sf0.001"))
+    assert own.conf.get(session.SPLIT_CONF) == "1234567"
+
+
 @pytest.mark.parametrize("p", [0.0, 0.5, 0.99, 1.0])
 def test_quantile_of_counts_equals_that_of_values(spark, p):
     """Negative, repeated and very large values, counted."""
