@@ -98,6 +98,14 @@ def test_tsv_round_trip_keeps_values_and_nulls(spark):
         assert (g[3] is None and w[3] is None) or g[3] == w[3]
 
 
+def test_exported_text_takes_a_fraction_of_its_length(spark):
+    path = f"{scratch()}/out"
+    write_tsv(spark.range(20_000).selectExpr("'interview' AS s", "id % 7 AS n"), path)
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    length = spark.read.text(path).agg(F.sum(F.length("value") + 1)).first()[0]
+    assert length > 20_000 * 12 and size < length / 5
+
+
 def test_only_records_of_several_lines_are_shuffled_when_read_back(spark):
     """Made-up values: one with line breaks among many without, and one that reads like the header."""
     rows = [(f"id{i}", f"text {i}") for i in range(2000)] + [("broken", 'a\n"b"\ns\tt'), ("s", "t")]
